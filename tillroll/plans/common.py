@@ -10,7 +10,7 @@ from tillroll.sources import load_tables
 # The sales-line fact over the raw tables, as a SQL common table expression
 # (DuckDB dialect): one row per cart entry, strict time and price parsing,
 # left joins to the three dimensions.
-SALES_LINES_SQL = r"""
+SALES_LINES_TEMPLATE = r"""
 sales_lines AS (
   SELECT l.transaction_id, l.date, l.shop_id, s.name AS shop_name,
          l.purchaser_id, c.name AS customer_name,
@@ -24,13 +24,21 @@ sales_lines AS (
            CASE WHEN regexp_full_match(entry[2], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
                 THEN CAST(entry[2] AS DOUBLE) END AS price_paid
     FROM (SELECT transaction_id, date, shop_id, purchaser_id, unnest(cart) AS entry
-          FROM baskets)
+          FROM {source})
   ) l
   LEFT JOIN shops s ON l.shop_id = s.shop_id
   LEFT JOIN customers c ON l.purchaser_id = c.customer_id
   LEFT JOIN products p ON l.product_id = p.product_id
 )"""
 
+
+def sales_lines_sql(source: str = "baskets") -> str:
+    """The sales-line CTE over basket rows taken from relation ``source``."""
+    return SALES_LINES_TEMPLATE.replace("{source}", source)
+
+
+SALES_LINES_SQL = sales_lines_sql()
+
 # Exact net total of price_paid in SQL: a decimal sum, reported as a double.
 MONEY_SUM_SQL = "CAST(SUM(CAST(price_paid AS DECIMAL(18,2))) AS DOUBLE)"
 

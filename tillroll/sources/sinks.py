@@ -11,6 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillroll.sources.tables import JSON_TIMESTAMP_NTZ_FORMAT
+
 
 def write_parquet(
     df: DataFrame,
@@ -48,4 +50,4 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def write_jsonl(df: DataFrame, path: str) -> None:
     """One JSON object per row per line; NULL fields are omitted."""
-    df.write.mode("overwrite").json(path)
+    df.write.mode("overwrite").option("timestampNTZFormat", JSON_TIMESTAMP_NTZ_FORMAT).json(path)

@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 
 from tillroll import schemas
 
+# Zoneless timestamps in JSON carry all six fractional digits; Spark's
+# default JSON layout keeps only milliseconds.
+JSON_TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Parquet scan; with a schema, only the declared columns are read."""
@@ -48,7 +52,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 def read_jsonl(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """JSON lines, one basket per line. Unparseable lines become all-NULL rows."""
-    reader = spark.read.option("mode", "PERMISSIVE")
+    reader = spark.read.option("mode", "PERMISSIVE").option(
+        "timestampNTZFormat", JSON_TIMESTAMP_NTZ_FORMAT
+    )
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

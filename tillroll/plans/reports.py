@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import quantiles, ranking, reports, velocity, weekly
 from tillroll.plans.common import MONEY_SUM_SQL, SALES_LINES_SQL, WEEK_START_SQL, load_sales
+from tillroll.sources.sinks import stage_table
 
 PRODUCT_KEYS = ["product_id", "product_name"]
 SHOP_KEYS = ["shop_id", "shop_name"]
@@ -225,13 +226,24 @@ def shop_velocity_thresholds_approx(spark: SparkSession, base_dir: str) -> DataF
     return quantiles.approx_thresholds(avg_weekly_shop_sales(spark, base_dir), "avg_weekly_sales")
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Compute a small per-entity table once, staged in the shared folder."""
+    return stage_table(df, "averages")
+
+
 def classify_exact(averages: DataFrame) -> DataFrame:
-    """Fast / Medium / Slow against exact percentile thresholds."""
+    """Fast / Medium / Slow against exact percentile thresholds.
+
+    The averages feed both the thresholds and the labelling, so they are
+    computed once and staged rather than derived from the lines twice.
+    """
+    averages = _materialized(averages)
     return velocity.classify(averages, quantiles.exact_thresholds(averages, "avg_weekly_sales"))
 
 
 def classify_approx(averages: DataFrame) -> DataFrame:
     """Fast / Medium / Slow against sketch-based percentile thresholds."""
+    averages = _materialized(averages)
     return velocity.classify(averages, quantiles.approx_thresholds(averages, "avg_weekly_sales"))
 
 

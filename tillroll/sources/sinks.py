@@ -51,3 +51,20 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_jsonl(df: DataFrame, path: str) -> None:
     """One JSON object per row per line; NULL fields are omitted."""
     df.write.mode("overwrite").option("timestampNTZFormat", JSON_TIMESTAMP_NTZ_FORMAT).json(path)
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder below the shared checkpoint folder
+    and return it read back.
+
+    Used where a small intermediate result feeds several later passes: the
+    read-back plan has no lineage to the inputs, so it is computed once and
+    survives the loss of any executor. (``DataFrame.checkpoint`` would
+    compute the input twice: once to count it and once to write it.)
+    """
+    from tillroll.session import fresh_work_path
+
+    spark = df.sparkSession
+    path = fresh_work_path(spark, "stage", label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

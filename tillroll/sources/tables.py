@@ -32,10 +32,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Headered CSV. Declared schemas avoid an inference pass over the data.
 
     Values are read exactly: no whitespace trimming, an unquoted empty field is
-    NULL and a quoted empty field ``""`` is the empty string.
+    NULL and a quoted empty field ``""`` is the empty string. (The parser
+    reports an unquoted empty field as the ``nullValue`` marker and a quoted
+    one as the empty string; a NUL character as marker keeps them apart.)
     """
     reader = (
         spark.read.option("header", True)
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')

@@ -155,3 +155,19 @@ def test_invalid_promotions_reasons(tables):
         ("PROMO2", ("discount_out_of_range", "missing_end", "unknown_product")),
         ("PROMO4", ("discount_out_of_range",)),
     ]
+
+
+def test_price_deviations_flag_only_out_of_band_lines(tables):
+    lines = tables.spark.createDataFrame(
+        [("T1", ts("2024-03-02 10:00:00"), "P1", 90.0),     # promoted price, exact
+         ("T2", ts("2024-03-02 10:00:00"), "P1", -94.4),    # return within 5%
+         ("T3", ts("2024-03-02 10:00:00"), "P1", 100.0),    # full price while promoted
+         ("T4", ts("2024-04-02 10:00:00"), "P1", 80.0),     # too cheap, no promotion
+         ("T5", ts("2024-04-02 10:00:00"), "P1", None),
+         ("T6", ts("2024-04-02 10:00:00"), "P9", 1.0)],
+        "transaction_id string, date timestamp_ntz, product_id string, price_paid double")
+    products = tables.products([("P1", "Home", "x", 100.0)])
+    promos = tables.promotions([_promo("PROMO1", "P1", D(2024, 3, 1), D(2024, 3, 5), 0.1)])
+    got = {r.transaction_id: (r.list_price, r.promotion_id, round(r.deviation, 4))
+           for r in P.price_deviations(lines, products, promos).collect()}
+    assert got == {"T3": (90.0, "PROMO1", 0.1111), "T4": (100.0, None, -0.2)}

@@ -101,3 +101,26 @@ def test_classify_with_empty_thresholds_is_medium(spark):
     avg = _averages(spark, [1.0])
     empty = spark.createDataFrame([], "low_threshold double, high_threshold double")
     assert [r.classification for r in velocity.classify(avg, empty).collect()] == ["Medium"]
+
+
+def test_sort_report_orders_and_places_nulls(spark):
+    df = spark.createDataFrame([("a", 1.0), ("b", None), ("c", 3.0)], "category string, return_rate double")
+    out = [r.category for r in ranking.sort_report(df, ranking.REPORT_ORDERS["category_return_rate"]).collect()]
+    assert out == ["c", "a", "b"]
+    asc = [r.category for r in ranking.sort_report(df, [("return_rate", False)]).collect()]
+    assert asc == ["b", "a", "c"]
+
+
+def test_arrival_delay_profile(tables):
+    import datetime as dt
+
+    from tillroll.operators.quality import arrival_delay_profile
+
+    b = tables.baskets([
+        {"date": "2024-03-06 23:59:00", "received_at": dt.datetime(2024, 3, 7, 0, 1)},
+        {"date": "2024-03-06 10:00:00", "received_at": dt.datetime(2024, 3, 6, 10, 5)},
+        {"date": "n/a", "received_at": dt.datetime(2024, 3, 6, 10, 5)},
+        {"date": "2024-03-01 10:00:00", "received_at": dt.datetime(2024, 3, 6, 10, 5)},
+    ])
+    got = {r.delay_days: (r.basket_rows, r.share) for r in arrival_delay_profile(b).collect()}
+    assert got == {0: (1, 0.25), 1: (1, 0.25), 5: (1, 0.25), None: (1, 0.25)}

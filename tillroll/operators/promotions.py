@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import lift_ratio, money_sum, promotion_order
+from tillroll.functions import lift_ratio, money_sum, promotion_order, safe_divide
 
 # Width of the join buckets, in days.
 BUCKET_DAYS = 7
@@ -205,6 +205,40 @@ def promo_price_lines(lines: DataFrame, products: DataFrame, promotions: DataFra
     )
 
 
+def price_deviations(
+    lines: DataFrame, products: DataFrame, promotions: DataFrame, tolerance: float = 0.05
+) -> DataFrame:
+    """Cart lines whose paid price strays from the till's expected price.
+
+    The expected price is the list price under the first applying promotion
+    (as in :func:`promo_price_lines`); returns carry negative prices, so the
+    paid amount is compared without its sign. A line is reported when it
+    differs from the expected price by more than ``tolerance`` of it plus
+    one cent of rounding. Lines without a products row, price or expected
+    price are not judged.
+    """
+    priced = first_active_promotion(lines, promotions)
+    dim = products.select(F.col("product_id").alias("_d_product"), "base_price")
+    joined = priced.join(dim, priced["product_id"] == dim["_d_product"], "inner")
+    expected = F.when(F.col("_promotion_id").isNull(), F.col("base_price")).otherwise(
+        discounted_price(F.col("base_price"), F.col("_discount"))
+    )
+    checked = joined.select(
+        "transaction_id",
+        "date",
+        "product_id",
+        "price_paid",
+        expected.alias("list_price"),
+        F.col("_promotion_id").alias("promotion_id"),
+    )
+    gap = F.abs(F.abs(F.col("price_paid")) - F.col("list_price"))
+    return checked.where(
+        F.col("price_paid").isNotNull()
+        & F.col("list_price").isNotNull()
+        & (gap > F.abs(F.col("list_price")) * F.lit(tolerance) + F.lit(0.01))
+    ).withColumn("deviation", safe_divide(F.abs(F.col("price_paid")), F.col("list_price")) - F.lit(1.0))
+
+
 def overlapping_pairs(promotions: DataFrame) -> DataFrame:
     """Pairs of promotions of one product whose day ranges share a day.
 

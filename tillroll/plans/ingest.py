@@ -23,13 +23,14 @@ from tillroll.operators.cart import explode_cart as explode_cart_rows
 from tillroll.operators.cart import nest_lines
 from tillroll.operators.enrich import sales_lines
 from tillroll.plans.common import SALES_LINES_SQL, load_sales, sales_lines_sql
-from tillroll.session import ensure_checkpoint_dir, work_path
+from tillroll.session import work_path
 from tillroll.sources import (
     load_tables,
     read_csv,
     read_jsonl,
     read_parquet,
     read_table,
+    stage_table,
     write_csv,
     write_jsonl,
     write_parquet,
@@ -206,11 +207,10 @@ def merge_baskets(
     the transaction id. Only buckets touched by ``incoming`` are read,
     recomputed and replaced (dynamic partition overwrite). Latest-version
     selection is a max, so merging the same rows again, or in any order or
-    batching, gives the same table. The merged rows are checkpointed into
-    the shared checkpoint folder before the overwrite, so a table is never
-    read and rewritten by the same job.
+    batching, gives the same table. The merged rows are staged in the
+    shared checkpoint folder before the overwrite, so a table is never read
+    and rewritten by the same job.
     """
-    ensure_checkpoint_dir(spark)
     current_dir = os.path.join(table_dir, "current")
     fact_dir = os.path.join(table_dir, "fact")
     cols = schemas.BASKETS.fieldNames()
@@ -227,7 +227,7 @@ def merge_baskets(
     merged = quality.latest_versions(candidates.drop("_bucket")).withColumn(
         "_bucket", _merge_bucket(n_buckets)
     )
-    merged = merged.checkpoint(eager=True)
+    merged = stage_table(merged, "merged_baskets")
     write_parquet(merged, current_dir, partition_by=["_bucket"], dynamic=True)
     lines = sales_lines(merged, customers, products, shops).withColumn(
         "_bucket", _merge_bucket(n_buckets)

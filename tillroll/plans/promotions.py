@@ -212,6 +212,53 @@ def promo_price_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.promo_price_lines(explode_cart(t.baskets), t.products, t.promotions)
 
 
+PRICE_CHECK_LINES_SQL = r"""
+WITH lines AS (
+  SELECT transaction_id,
+         CASE WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS date,
+         entry[1] AS product_id,
+         CASE WHEN regexp_full_match(entry[2], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+              THEN CAST(entry[2] AS DOUBLE) END AS price_paid,
+         row_number() OVER () AS line_id
+  FROM (SELECT transaction_id, date, unnest(cart) AS entry FROM baskets)
+),
+firsts AS (
+  SELECT line_id, promotion_id, discount_percentage FROM (
+    SELECT l.line_id, p.promotion_id, p.discount_percentage,
+           row_number() OVER (PARTITION BY l.line_id
+                              ORDER BY CAST(regexp_extract(p.promotion_id, '(\d+)$', 1) AS HUGEINT),
+                                       p.promotion_id) AS rn
+    FROM lines l JOIN promotions p
+      ON l.product_id = p.product_id
+     AND p.discount_percentage IS NOT NULL
+     AND l.date >= CAST(p.start_date AS TIMESTAMP)
+     AND l.date <= CAST(p.end_date AS TIMESTAMP)
+  ) WHERE rn = 1
+),
+checked AS (
+  SELECT l.transaction_id, l.date, l.product_id, l.price_paid,
+         CASE WHEN f.promotion_id IS NULL THEN d.base_price
+              ELSE CAST(ROUND(CAST(d.base_price AS DECIMAL(18,2))
+                              * (1 - CAST(f.discount_percentage AS DECIMAL(18,6))), 2) AS DOUBLE)
+         END AS list_price,
+         f.promotion_id
+  FROM lines l
+  JOIN products d ON l.product_id = d.product_id
+  LEFT JOIN firsts f ON l.line_id = f.line_id
+)
+SELECT *, abs(price_paid) / NULLIF(list_price, 0) - 1.0 AS deviation FROM checked
+WHERE price_paid IS NOT NULL AND list_price IS NOT NULL
+  AND abs(abs(price_paid) - list_price) > abs(list_price) * 0.05 + 0.01
+"""
+
+
+def price_check_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cart lines paid more than 5% (plus a cent) away from the expected till price."""
+    t = load_tables(spark, base_dir)
+    return P.price_deviations(explode_cart(t.baskets), t.products, t.promotions)
+
+
 # --- promotion-table checks ---------------------------------------------------
 
 OVERLAPPING_PROMOTIONS_SQL = r"""

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import quality
-from tillroll.sources import load_tables
+from tillroll.sources import load_tables, read_table
 
 DUPLICATE_DIMENSION_KEYS_SQL = """
 SELECT 'customers' AS table_name, customer_id AS id, COUNT(*) AS copies,
@@ -42,6 +42,25 @@ FROM orphans GROUP BY kind, id
 """
 
 
+LATE_ARRIVAL_PROFILE_SQL = r"""
+WITH d AS (
+  SELECT date_diff('day',
+           CAST(CASE WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                     THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS DATE),
+           CAST(received_at AS DATE)) AS delay_days
+  FROM baskets
+)
+SELECT CAST(delay_days AS INTEGER) AS delay_days, COUNT(*) AS basket_rows,
+       COUNT(*) / (SELECT COUNT(*) FROM baskets) AS share
+FROM d GROUP BY delay_days
+"""
+
+
+def late_arrival_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Basket rows per whole-day arrival delay, to size reload windows and stream state."""
+    return quality.arrival_delay_profile(read_table(spark, base_dir, "baskets"))
+
+
 def duplicate_dimension_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dimension ids present in more than one row, which multiply joined lines."""
     t = load_tables(spark, base_dir)

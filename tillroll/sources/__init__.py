@@ -8,7 +8,7 @@ from tillroll.sources.tables import (
     read_parquet,
     read_table,
 )
-from tillroll.sources.sinks import write_csv, write_jsonl, write_parquet
+from tillroll.sources.sinks import stage_table, write_csv, write_jsonl, write_parquet
 
 __all__ = [
     "RawTables",
@@ -17,6 +17,7 @@ __all__ = [
     "read_jsonl",
     "read_parquet",
     "read_table",
+    "stage_table",
     "write_csv",
     "write_jsonl",
     "write_parquet",

@@ -171,3 +171,21 @@ def test_price_deviations_flag_only_out_of_band_lines(tables):
     got = {r.transaction_id: (r.list_price, r.promotion_id, round(r.deviation, 4))
            for r in P.price_deviations(lines, products, promos).collect()}
     assert got == {"T3": (90.0, "PROMO1", 0.1111), "T4": (100.0, None, -0.2)}
+
+
+def test_lift_from_sale_time_totals_equals_line_level(tables):
+    from tillroll.plans.promotions import lift_from_totals
+
+    d1, d2 = ts("2024-03-02 10:00:00"), ts("2024-03-09 10:00:00")
+    rows = []
+    for i, (d, p) in enumerate([(d1, 10.0), (d1, 5.0), (d2, 7.5), (d2, None), (None, 3.0), (d1, -2.0)]):
+        rows.append({"transaction_id": f"T{i}", "product_id": "P1", "product_name": "a", "date": d, "price_paid": p})
+    rows.append({"transaction_id": "T9", "product_id": "P2", "product_name": None, "date": d1, "price_paid": 4.0})
+    sales = tables.sales(rows)
+    promos = tables.promotions([_promo("PROMO1", "P1", D(2024, 3, 1), D(2024, 3, 5)),
+                                _promo("PROMO2", "P1", D(2024, 3, 2), D(2024, 3, 3)),
+                                _promo("PROMO3", "P2", D(2024, 3, 9), D(2024, 3, 12))])
+    keys = ["product_id", "product_name"]
+    line_level = P.promotion_lift(P.promo_period_stats(P.flag_promotions(sales, promos), keys), keys)
+    via_totals = lift_from_totals(P.sale_time_totals(sales, keys), promos, keys)
+    assert sorted(map(tuple, line_level.collect()), key=str) == sorted(map(tuple, via_totals.collect()), key=str)

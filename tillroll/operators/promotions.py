@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import lift_ratio, money_sum, promotion_order, safe_divide
+from tillroll.functions import lift_ratio, money_sum, promotion_order, safe_divide, to_minor_units
 
 # Width of the join buckets, in days.
 BUCKET_DAYS = 7
@@ -91,6 +91,27 @@ def promo_period_stats(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def sale_time_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact net sales in cents (``_minor``) per keys, product and sale time.
+
+    Whether a line is promoted depends only on its product and sale time, so
+    flagging these totals gives the same per-key stats as flagging every
+    line, with fewer rows entering the promotion join. The weekly averages
+    of the same keys can be derived from the same totals.
+    """
+    cols = list(dict.fromkeys([*keys, "product_id", "date"]))
+    return sales.groupBy(*cols).agg(F.sum(to_minor_units("price_paid")).alias("_minor"))
+
+
+def promo_stats_from_totals(totals: DataFrame, promotions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`promo_period_stats` computed from :func:`sale_time_totals`."""
+    flagged = flag_promotions(totals, promotions)
+    return flagged.groupBy(*keys, "is_promo").agg(
+        (F.sum("_minor") / F.lit(100.0)).alias("total_sales"),
+        F.count_distinct("date").alias("days_active"),
+    )
+
+
 def promotion_lift(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Regular and promoted averages side by side, and their relative change.
 

@@ -15,17 +15,21 @@ def weekly_minor_totals(
     keys: Sequence[str],
     metric: str = "price_paid",
     scale: int = CENT_SCALE,
+    minor: str | None = None,
 ) -> DataFrame:
     """Per key and sale week, the metric's exact total in minor units.
 
     Lines without a sale time are left out. Keys group exactly as stored,
     NULLs together. The aggregation is partial (map-side) before the shuffle,
     so a key holding a large share of the lines costs one row per task.
+    ``minor`` names a column that already holds minor-unit subtotals (rows
+    pre-aggregated per sale time); it is summed instead of ``metric``.
     """
+    amount = F.col(minor) if minor else to_minor_units(metric, scale)
     return (
         sales.where(F.col("date").isNotNull())
         .groupBy(*keys, week_start("date").alias("week_start"))
-        .agg(F.sum(to_minor_units(metric, scale)).alias("_minor"))
+        .agg(F.sum(amount).alias("_minor"))
     )
 
 
@@ -47,6 +51,7 @@ def average_weekly(
     metric: str = "price_paid",
     out: str = "avg_weekly_sales",
     scale: int = CENT_SCALE,
+    minor: str | None = None,
 ) -> DataFrame:
     """Mean weekly total per key over the weeks in which it sold.
 
@@ -54,6 +59,6 @@ def average_weekly(
     weeks whose total is NULL are skipped. The mean is computed from exact
     weekly totals, so it does not depend on partitioning.
     """
-    minor = weekly_minor_totals(sales, keys, metric, scale)
+    weekly = weekly_minor_totals(sales, keys, metric, scale, minor)
     total = F.sum("_minor") / F.lit(10.0**scale)
-    return minor.groupBy(*keys).agg(safe_divide(total, F.count("_minor")).alias(out))
+    return weekly.groupBy(*keys).agg(safe_divide(total, F.count("_minor")).alias(out))

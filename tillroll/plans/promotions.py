@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import promotions as P
-from tillroll.operators import ranking
+from tillroll.operators import ranking, weekly
 from tillroll.operators.cart import explode_cart
 from tillroll.plans import reports
 from tillroll.plans.common import MONEY_SUM_SQL, SALES_LINES_SQL, load_sales
-from tillroll.sources import load_tables, read_table
+from tillroll.sources import load_tables, read_table, stage_table
 
 # --- flagging and period stats ------------------------------------------------
 
@@ -118,6 +118,11 @@ LIFT_BY_PRODUCT_CLASS_SQL = _lift_by_class_sql(
 LIFT_BY_SHOP_CLASS_SQL = _lift_by_class_sql("shop_id", "shop_name", reports.CLASSIFY_SHOPS_EXACT_SQL)
 
 
+def lift_from_totals(totals: DataFrame, promotions: DataFrame, keys: list[str]) -> DataFrame:
+    """Promotion lift per key from per-sale-time totals."""
+    return P.promotion_lift(P.promo_stats_from_totals(totals, promotions, keys), keys)
+
+
 def product_lift(sales: DataFrame, promotions: DataFrame) -> DataFrame:
     """Product lift from sales lines and promotions."""
     stats = P.promo_period_stats(P.flag_promotions(sales, promotions), reports.PRODUCT_KEYS)
@@ -155,20 +160,28 @@ def highest_lift_shops(spark: SparkSession, base_dir: str) -> DataFrame:
     return _highest(shop_promotion_lift(spark, base_dir), reports.SHOP_KEYS)
 
 
+def lift_by_class(sales: DataFrame, promotions: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean lift per velocity class of the entity named by ``keys`` (id, name).
+
+    Lift and class both derive from per-sale-time totals; these are staged
+    once in the shared folder, so the sales lines are computed a single time.
+    """
+    totals = stage_table(P.sale_time_totals(sales, keys), "sale_time_totals")
+    lift = lift_from_totals(totals, promotions, keys)
+    classes = reports.classify_exact(weekly.average_weekly(totals, keys, minor="_minor"))
+    return P.mean_lift_by_class(P.attach_class(lift, classes, keys[0]))
+
+
 def lift_by_product_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean promotion lift of Fast, Medium and Slow products (Q3)."""
-    sales = load_sales(spark, base_dir)
-    lift = product_lift(sales, read_table(spark, base_dir, "promotions"))
-    classes = reports.classify_exact(reports.product_averages(sales))
-    return P.mean_lift_by_class(P.attach_class(lift, classes, "product_id"))
+    promos = read_table(spark, base_dir, "promotions")
+    return lift_by_class(load_sales(spark, base_dir), promos, reports.PRODUCT_KEYS)
 
 
 def lift_by_shop_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean promotion lift of Fast, Medium and Slow shops (Q4)."""
-    sales = load_sales(spark, base_dir)
-    lift = shop_lift(sales, read_table(spark, base_dir, "promotions"))
-    classes = reports.classify_exact(reports.shop_averages(sales))
-    return P.mean_lift_by_class(P.attach_class(lift, classes, "shop_id"))
+    promos = read_table(spark, base_dir, "promotions")
+    return lift_by_class(load_sales(spark, base_dir), promos, reports.SHOP_KEYS)
 
 
 # --- expected till prices -----------------------------------------------------

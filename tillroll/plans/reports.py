@@ -91,8 +91,12 @@ FROM weekly w SEMI JOIN top5 t ON w.customer_name = t.customer_name
 
 
 def top_customer_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full weekly spend series of the five top customers (the trend chart's data)."""
-    spend = weekly_spend(load_sales(spark, base_dir))
+    """Full weekly spend series of the five top customers (the trend chart's data).
+
+    The weekly series is read twice (to rank customers and to keep their
+    rows), so it is staged once in the shared folder.
+    """
+    spend = stage_table(weekly_spend(load_sales(spark, base_dir)), "weekly_spend")
     top = ranking.top_customers(spend, 5)
     return ranking.keep_members(spend, top, "customer_name")
 

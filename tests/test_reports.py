@@ -1,7 +1,5 @@
 """Report semantics on small hand-built sales lines."""
 
-import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import ts
 from tillroll.operators import ranking, reports, velocity, weekly

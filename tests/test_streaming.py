@@ -3,7 +3,6 @@
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.plans.common import load_sales

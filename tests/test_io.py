@@ -72,7 +72,7 @@ def test_quarantine_splits_rows(spark, data_root, scratch):
     assert bad.where(F.size("reasons") == 0).count() == 0
 
 
-def _upserted_reference(spark, baskets, t):
+def _upserted_expected(spark, baskets, t):
     latest = baskets.groupBy("transaction_id").agg(F.max("received_at").alias("m"))
     kept = baskets.join(latest, (baskets.transaction_id == latest.transaction_id) & (baskets.received_at == latest.m), "left_semi").distinct()
     return sales_lines(kept, t["customers"], t["products"], t["shops"])
@@ -82,7 +82,7 @@ def test_upsert_is_idempotent_and_order_free(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.001")
     t = {n: spark.read.parquet(os.path.join(base, f"{n}.parquet")) for n in ("customers", "products", "shops")}
     baskets = spark.read.schema(schemas.BASKETS).parquet(os.path.join(base, "baskets.parquet"))
-    expected = _multiset(_upserted_reference(spark, baskets, t))
+    expected = _multiset(_upserted_expected(spark, baskets, t))
 
     one = os.path.join(scratch, "one")
     ingest.merge_baskets(spark, baskets, t["customers"], t["products"], t["shops"], one, n_buckets=4)

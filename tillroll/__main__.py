@@ -4,7 +4,7 @@ Commands:
   prepare   build the sales fact and prepared promotions (Parquet)
   reports   prepare, then run and store every report
   stream    process newly arrived baskets into the fact (resumable)
-  validate  write clean and quarantined baskets
+  validate  write clean and quarantined baskets (status=clean | status=quarantine)
   show JOB  print the first rows of any job, e.g. ``show weekday_volume``
 
 Run it with ``spark-submit -m tillroll`` on a cluster, or plain ``python``

@@ -1,12 +1,12 @@
 """Promotions: interval join to sales, lift, expected till prices and checks.
 
-Interval joins are planned as equi-joins on (product_id, time bucket) plus a
-residual range test. Each promotion is expanded into the few 7-day buckets
-its day range touches, and each line falls into exactly one bucket, so a
-line meets every covering promotion exactly once. Compared with joining on
-the product alone this bounds each join group by the promotions active in
-one week, and spreads a best-selling product's lines over its weeks instead
-of sending them all to one task.
+Interval joins are planned as equi-joins on (product_id, sale day) plus a
+residual range test. Each promotion is expanded into the days of its range
+(3 to 14 for a normal promotion), and each line falls on exactly one day, so
+a line meets every covering promotion exactly once. Compared with joining on
+the product alone this bounds each join group by the promotions running on
+one day, and spreads a best-selling product's lines over its days instead of
+sending them all to one task.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import lift_ratio, money_sum, promotion_order, safe_divide, to_minor_units
 
 # Width of the join buckets, in days.
-BUCKET_DAYS = 7
+BUCKET_DAYS = 1
 
 
 def _day_bucket(day: Column) -> Column:
@@ -42,7 +42,7 @@ def valid_intervals(promotions: DataFrame) -> DataFrame:
 
 
 def promotion_buckets(promotions: DataFrame) -> DataFrame:
-    """One row per promotion and 7-day bucket its [start, end] range touches."""
+    """One row per promotion and join bucket its [start, end] day range touches."""
     return valid_intervals(promotions).withColumn(
         "_bucket",
         F.explode(F.sequence(_day_bucket(F.col("start_date")), _day_bucket(F.col("end_date")))),
@@ -165,10 +165,11 @@ def mean_lift_by_class(paired: DataFrame) -> DataFrame:
 def first_active_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     """Attach the first applying promotion (in promotion-number order) to each line.
 
-    Promotions with a discount are grouped per (product, bucket) into a list
-    sorted by promotion number; each line filters its bucket's short list
-    for the promotions running at its time and takes the first. One row out
-    per line in; ``_promotion_id`` and ``_discount`` are NULL without one.
+    Promotions with a discount are grouped per (product, day) into a list
+    sorted by promotion number, holding only the promotions running that
+    day; each line filters its day's list for the promotions running at its
+    time and takes the first. One row out per line in; ``_promotion_id`` and
+    ``_discount`` are NULL without one.
     """
     buckets = promotion_buckets(promotions.where(F.col("discount_percentage").isNotNull()))
     lists = buckets.groupBy(F.col("product_id").alias("_p_product"), "_bucket").agg(
@@ -236,7 +237,7 @@ def price_deviations(
     paid amount is compared without its sign. A line is reported when it
     differs from the expected price by more than ``tolerance`` of it plus
     one cent of rounding. Lines without a products row, price or expected
-    price are not judged.
+    price are not checked.
     """
     priced = first_active_promotion(lines, promotions)
     dim = products.select(F.col("product_id").alias("_d_product"), "base_price")
@@ -263,10 +264,10 @@ def price_deviations(
 def overlapping_pairs(promotions: DataFrame) -> DataFrame:
     """Pairs of promotions of one product whose day ranges share a day.
 
-    Identical rows count once. The self-join runs per (product, bucket) and a
-    pair is kept only in the bucket holding the first shared day, so each
-    overlapping pair appears once and non-overlapping pairs of the same
-    product are never formed.
+    Identical rows count once. The self-join runs per (product, day), so it
+    only ever pairs promotions that both run on that day (every pair it
+    forms overlaps), and a pair is kept only on its first shared day, so each
+    overlapping pair appears once.
     """
     base = promotion_buckets(valid_intervals(promotions).distinct()).select(
         "product_id",

@@ -148,18 +148,18 @@ SELECT * FROM checked WHERE len(reasons) > 0
 def quarantine_bad_baskets(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate basket rows; store clean rows and quarantined rows with reasons.
 
-    One pass writes a table partitioned by verdict: ``verdict=clean`` holds
-    the basket rows that break no rule (raw columns), ``verdict=quarantine``
+    One pass writes a table partitioned by status: ``status=clean`` holds
+    the basket rows that break no rule (raw columns), ``status=quarantine``
     the others with their reasons. Returns the quarantined rows as
     (transaction_id, received_at, reasons, n_entries).
     """
     t = load_tables(spark, base_dir)
     checked = quality.basket_problems(t.baskets, t.customers, t.products, t.shops)
-    verdict = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
     out = out_dir or default_output(spark, "baskets_checked", base_dir)
-    write_parquet(checked.withColumn("verdict", verdict), out, partition_by=["verdict"])
+    write_parquet(checked.withColumn("status", status), out, partition_by=["status"])
     stored = spark.read.parquet(out)
-    return stored.where(F.col("verdict") == "quarantine").select(
+    return stored.where(F.col("status") == "quarantine").select(
         "transaction_id", "received_at", "reasons", "n_entries"
     )
 
@@ -167,7 +167,7 @@ def quarantine_bad_baskets(spark: SparkSession, base_dir: str, out_dir: str | No
 def clean_baskets(spark: SparkSession, checked_dir: str) -> DataFrame:
     """The clean basket table written by :func:`quarantine_bad_baskets`."""
     stored = spark.read.parquet(checked_dir)
-    return stored.where(F.col("verdict") == "clean").select(*schemas.BASKETS.fieldNames())
+    return stored.where(F.col("status") == "clean").select(*schemas.BASKETS.fieldNames())
 
 
 # --- merging re-sent transactions ---------------------------------------------------

@@ -1,4 +1,4 @@
-"""Promotion jobs: flagging, period stats, lift (questions 1-4), expected till
+"""Promotion jobs: flagging, period stats, lift, expected till
 prices and promotion-table checks. SQL oracles (DuckDB dialect) sit beside
 the jobs.
 """
@@ -98,24 +98,17 @@ ORDER BY lift DESC NULLS LAST, shop_id ASC NULLS LAST, shop_name ASC NULLS LAST
 """
 
 
-def _lift_by_class_sql(k1: str, k2: str, class_sql: str) -> str:
-    classes = class_sql.strip()
-    assert classes.startswith("WITH ")
-    # Reuse the classification query as a CTE chain: its final SELECT becomes `classes`.
-    body, _, final = classes[len("WITH ") :].rpartition("\nSELECT ")
+def _lift_by_class_sql(k1: str, k2: str) -> str:
     return f"""WITH {_lift_cte(k1, k2)},
-{body.replace('sales_lines AS (', 'sales_lines2 AS (', 1).replace('FROM sales_lines', 'FROM sales_lines2')},
-classes AS (SELECT {final})
+{reports.classes_cte(f'{k1}, {k2}')}
 SELECT c.classification, AVG(l.lift) AS avg_lift
 FROM lift l JOIN classes c ON l.{k1} = c.{k1}
 GROUP BY c.classification
 """
 
 
-LIFT_BY_PRODUCT_CLASS_SQL = _lift_by_class_sql(
-    "product_id", "product_name", reports.CLASSIFY_PRODUCTS_EXACT_SQL
-)
-LIFT_BY_SHOP_CLASS_SQL = _lift_by_class_sql("shop_id", "shop_name", reports.CLASSIFY_SHOPS_EXACT_SQL)
+LIFT_BY_PRODUCT_CLASS_SQL = _lift_by_class_sql("product_id", "product_name")
+LIFT_BY_SHOP_CLASS_SQL = _lift_by_class_sql("shop_id", "shop_name")
 
 
 def lift_from_totals(totals: DataFrame, promotions: DataFrame, keys: list[str]) -> DataFrame:
@@ -136,12 +129,12 @@ def shop_lift(sales: DataFrame, promotions: DataFrame) -> DataFrame:
 
 
 def product_promotion_lift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Change in each product's sales per active selling time under promotion (Q1)."""
+    """Change in each product's sales per active selling time under promotion."""
     return product_lift(load_sales(spark, base_dir), read_table(spark, base_dir, "promotions"))
 
 
 def shop_promotion_lift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Change in each shop's sales per active selling time on promoted lines (Q2)."""
+    """Change in each shop's sales per active selling time on promoted lines."""
     return shop_lift(load_sales(spark, base_dir), read_table(spark, base_dir, "promotions"))
 
 
@@ -173,13 +166,13 @@ def lift_by_class(sales: DataFrame, promotions: DataFrame, keys: list[str]) -> D
 
 
 def lift_by_product_class(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean promotion lift of Fast, Medium and Slow products (Q3)."""
+    """Mean promotion lift of Fast, Medium and Slow products."""
     promos = read_table(spark, base_dir, "promotions")
     return lift_by_class(load_sales(spark, base_dir), promos, reports.PRODUCT_KEYS)
 
 
 def lift_by_shop_class(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean promotion lift of Fast, Medium and Slow shops (Q4)."""
+    """Mean promotion lift of Fast, Medium and Slow shops."""
     promos = read_table(spark, base_dir, "promotions")
     return lift_by_class(load_sales(spark, base_dir), promos, reports.SHOP_KEYS)
 

@@ -127,9 +127,9 @@ def weekly_shop_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- average weekly sales and velocity classes --------------------------------
 
 
-def _avg_weekly_cte(keys: str) -> str:
-    return f"""{SALES_LINES_SQL},
-weekly AS (
+def _avg_weekly_cte(keys: str, with_lines: bool = True) -> str:
+    lines = f"{SALES_LINES_SQL},\n" if with_lines else ""
+    return f"""{lines}weekly AS (
   SELECT {keys}, {WEEK_START_SQL} AS week_start,
          SUM(CAST(price_paid AS DECIMAL(18,2))) AS weekly_sales
   FROM sales_lines WHERE date IS NOT NULL GROUP BY {keys}, week_start
@@ -155,15 +155,20 @@ thresholds AS (
 )"""
 
 
+def classes_cte(keys: str) -> str:
+    """CTEs ending in ``classes``: exact velocity classes over ``sales_lines``."""
+    return f"""{_avg_weekly_cte(keys, with_lines=False)}{_thresholds_cte()},
+classes AS (
+  SELECT {keys}, avg_weekly_sales,
+         CASE WHEN avg_weekly_sales > high_threshold THEN 'Fast'
+              WHEN avg_weekly_sales < low_threshold THEN 'Slow'
+              ELSE 'Medium' END AS classification
+  FROM averages LEFT JOIN thresholds ON TRUE
+)"""
+
+
 def _classified_sql(keys: str) -> str:
-    return f"""
-WITH {_avg_weekly_cte(keys)}{_thresholds_cte()}
-SELECT {keys}, avg_weekly_sales,
-       CASE WHEN avg_weekly_sales > high_threshold THEN 'Fast'
-            WHEN avg_weekly_sales < low_threshold THEN 'Slow'
-            ELSE 'Medium' END AS classification
-FROM averages LEFT JOIN thresholds ON TRUE
-"""
+    return f"WITH {SALES_LINES_SQL},\n{classes_cte(keys)}\nSELECT * FROM classes\n"
 
 
 AVG_WEEKLY_PRODUCT_SALES_SQL = (

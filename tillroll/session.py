@@ -48,25 +48,26 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir and not checkpoint_root(spark, required=False):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
-    root = checkpoint_root(spark, required=False)
-    if root and spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder the cluster names for checkpoints.
 
-    Written tables, streaming checkpoints and lineage cuts all live below it,
-    so they survive the loss of any executor.
+    Taken from ``spark.checkpoint.dir``, or else from the SparkContext's
+    checkpoint directory when one was set at runtime. Written tables,
+    streaming checkpoints and lineage cuts all live below it, so they
+    survive the loss of any executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root and required:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for written tables"
+            "no checkpoint folder: set spark.checkpoint.dir to a shared folder for written tables"
         )
     return root
 

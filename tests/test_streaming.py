@@ -52,3 +52,26 @@ def test_report_streams_equal_batch(spark, data_root, scratch):
         again = Counter(map(tuple, streamed(spark, base, out).collect()))
         expected = Counter(map(tuple, batch(spark, base).collect()))
         assert first == expected and again == expected
+
+
+def test_weekly_spend_merges_changed_groups_across_batches(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    inbox = os.path.join(scratch, "inbox")
+    _split_baskets(spark, base, inbox, parts=4)
+    dims = {n: spark.read.schema(schemas.RAW_SCHEMAS[n]).parquet(os.path.join(base, f"{n}.parquet"))
+            for n in ("customers", "products", "shops")}
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.enrich import sales_lines
+
+    lines = sales_lines(S.basket_stream(spark, inbox, max_files_per_trigger=1),
+                        dims["customers"], dims["products"], dims["shops"])
+    totals = S.weekly_spend_totals(lines).withColumn("week", F.to_date("week_start"))
+    table = os.path.join(scratch, "weekly")
+    q = S.start_keyed_report_stream(totals, table, os.path.join(scratch, "ckpt"),
+                                    ["customer_name", "week_start"], "week")
+    q.awaitTermination()
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 4
+    got = Counter(map(tuple, spark.read.parquet(table).select("customer_name", "week_start", "total_spend").collect()))
+    expected = Counter(map(tuple, reports.weekly_customer_spend(spark, base).collect()))
+    assert got == expected

@@ -11,4 +11,4 @@ Parquet scans and plans the joins; only the jobs in :mod:`tillroll.plans`
 and :mod:`tillroll.streaming` read or write storage.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

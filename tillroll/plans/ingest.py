@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll import schemas
+from tillroll import __version__, schemas
 from tillroll.operators import quality
 from tillroll.operators.cart import explode_cart as explode_cart_rows
 from tillroll.operators.cart import nest_lines
@@ -38,8 +38,13 @@ from tillroll.sources import (
 
 
 def default_output(spark: SparkSession, job: str, base_dir: str) -> str:
-    """Stable output folder of ``job`` for the inputs below ``base_dir``."""
-    digest = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    """Stable output folder of ``job`` for the inputs below ``base_dir``.
+
+    The folder is keyed by the library version as well, since the stored
+    layout (and a stream's checkpoint) may change between versions.
+    """
+    key = f"{__version__}:{os.path.abspath(base_dir)}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return work_path(spark, job, digest)
 
 
@@ -217,11 +222,11 @@ def merge_baskets(
     incoming = incoming.select(*cols).withColumn("_bucket", _merge_bucket(n_buckets))
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
     if not touched:
-        return read_parquet(spark, fact_dir).drop("_bucket") if _exists(spark, fact_dir) else (
+        return read_parquet(spark, fact_dir).drop("_bucket") if path_exists(spark, fact_dir) else (
             spark.createDataFrame([], schemas.SALES)
         )
     candidates = incoming
-    if _exists(spark, current_dir):
+    if path_exists(spark, current_dir):
         existing = spark.read.parquet(current_dir).where(F.col("_bucket").isin(touched))
         candidates = candidates.unionByName(existing.select(*cols, "_bucket"))
     merged = quality.latest_versions(candidates.drop("_bucket")).withColumn(
@@ -236,7 +241,8 @@ def merge_baskets(
     return read_parquet(spark, fact_dir).select(*schemas.SALES_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -307,7 +313,7 @@ def append_sales_by_arrival(spark: SparkSession, base_dir: str, out_dir: str | N
     out = out_dir or default_output(spark, "sales_by_arrival", base_dir)
     for from_ts, to_ts in yearly_windows(spark, base_dir):
         load_arrival_window(spark, base_dir, from_ts, to_ts, out)
-    if not _exists(spark, out):
+    if not path_exists(spark, out):
         return spark.createDataFrame([], schemas.SALES)
     return read_parquet(spark, out).select(*schemas.SALES_COLUMNS)
 

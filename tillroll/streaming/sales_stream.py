@@ -9,6 +9,12 @@ whose running totals live in the state store (checkpointed with the job);
 each micro-batch republishes the complete result. No watermark is used:
 late baskets (received days after the sale) still land in their sale week,
 and nothing is dropped for lateness.
+
+Small reports (per category, per weekday) republish their complete result.
+The weekly spend report is large (names x weeks), so it runs in update mode:
+each micro-batch carries only the groups it changed, and they are merged
+into the stored table partition by partition, rewriting only the weeks the
+batch touched.
 """
 
 from __future__ import annotations
@@ -22,8 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll import schemas
 from tillroll.functions import money_sum, safe_divide, week_start, weekday_label
 from tillroll.operators.enrich import sales_lines
-from tillroll.plans.ingest import default_output
-from tillroll.sources import read_parquet, read_table
+from tillroll.plans.ingest import default_output, path_exists
+from tillroll.sources import read_parquet, read_table, stage_table, write_parquet
 
 
 def basket_stream(
@@ -101,6 +107,59 @@ def start_report_stream(report: DataFrame, out_dir: str, checkpoint_dir: str, av
     return writer.start()
 
 
+def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def merge_report_batch(
+    batch: DataFrame, table_dir: str, keys: list[str], partition_col: str
+) -> None:
+    """Merge changed report rows into the table at ``table_dir``.
+
+    Rows of the touched partitions whose keys (NULLs equal) were not changed
+    are kept, changed rows replace theirs, and only the touched partitions
+    are rewritten. The result is staged first so the table is never read and
+    overwritten by the same job; replaying a batch gives the same table.
+    """
+    spark = batch.sparkSession
+    changed = stage_table(batch, "report_changes")
+    touched = [r[0] for r in changed.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    merged = changed
+    if path_exists(spark, table_dir):
+        existing = spark.read.parquet(table_dir).where(F.col(partition_col).isin(touched))
+        kept = existing.join(changed.select(*keys), _null_safe_keys(existing, changed, keys), "left_anti")
+        merged = kept.unionByName(changed.select(*existing.columns))
+    write_parquet(stage_table(merged, "report_merged"), table_dir, partition_by=[partition_col], dynamic=True)
+
+
+def start_keyed_report_stream(
+    report: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    keys: list[str],
+    partition_col: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep a large aggregation current by merging each batch's changed groups."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        merge_report_batch(batch, out_dir, keys, partition_col)
+
+    writer = (
+        report.writeStream.outputMode("update")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def weekly_spend_totals(lines: DataFrame) -> DataFrame:
     """Running net spend per customer name and sale week."""
     dated = lines.where(F.col("date").isNotNull())
@@ -139,10 +198,23 @@ def _run_report(spark: SparkSession, base_dir: str, job: str, build, out_dir: st
 
 
 def stream_weekly_customer_spend(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Weekly spend per customer name, kept current as baskets stream in."""
-    return _run_report(spark, base_dir, "stream_weekly_customer_spend", weekly_spend_totals, out_dir).select(
-        "customer_name", "week_start", "total_spend"
+    """Weekly spend per customer name, kept current as baskets stream in.
+
+    The stored table is partitioned by sale week (``week`` as a date); a
+    micro-batch rewrites only the weeks in which totals changed.
+    """
+    out = out_dir or default_output(spark, "stream_weekly_customer_spend", base_dir)
+    table = os.path.join(out, "table")
+    totals = weekly_spend_totals(sales_line_stream(spark, base_dir)).withColumn(
+        "week", F.to_date("week_start")
     )
+    query = start_keyed_report_stream(
+        totals, table, os.path.join(out, "checkpoint"), ["customer_name", "week_start"], "week"
+    )
+    query.awaitTermination()
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], "customer_name string, week_start timestamp_ntz, total_spend double")
+    return spark.read.parquet(table).select("customer_name", "week_start", "total_spend")
 
 
 def stream_category_return_rate(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -110,3 +110,32 @@ def test_arrival_windows_add_up_and_rerun_cleanly(spark, data_root, scratch):
     stored = spark.read.parquet(out).drop("arrival_window")
     full = ingest.prepare_sales(spark, base, os.path.join(scratch, "fact"))
     assert _multiset(stored.select(*schemas.SALES_COLUMNS)) == _multiset(full)
+
+
+def test_report_suite_matches_standalone_jobs(spark, data_root, scratch):
+    from tillroll.plans import promotions, reports, suite
+
+    base = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "suite")
+    summary = {r.report: r.row_count for r in suite.retail_report_suite(spark, base, out).collect()}
+    pairs = {
+        "weekly_customer_spend": reports.weekly_customer_spend,
+        "top_customer_trend": reports.top_customer_trend,
+        "product_classes": reports.classify_products_exact,
+        "shop_classes": reports.classify_shops_exact,
+        "product_promotion_lift": promotions.product_promotion_lift,
+        "shop_promotion_lift": promotions.shop_promotion_lift,
+        "category_return_rate": reports.category_return_rate,
+        "customer_frequency_monetary": reports.customer_frequency_monetary,
+        "top_category_per_shop": reports.top_category_per_shop,
+        "weekday_volume": reports.weekday_volume,
+    }
+    for name, job in pairs.items():
+        stored = spark.read.parquet(os.path.join(out, "reports", name))
+        assert summary[name] == stored.count()
+        assert _multiset(stored) == _multiset(job(spark, base)), name
+    lifts = {r.classification: r.avg_lift for r in spark.read.parquet(os.path.join(out, "reports", "lift_by_product_class")).collect()}
+    direct = {r.classification: r.avg_lift for r in promotions.lift_by_product_class(spark, base).collect()}
+    assert lifts.keys() == direct.keys()
+    for k in lifts:
+        assert (lifts[k] is None and direct[k] is None) or abs(lifts[k] - direct[k]) < 1e-9

@@ -120,3 +120,21 @@ def test_nest_then_explode_keeps_the_multiset(tables):
     assert sorted(map(tuple, lines.collect()), key=key) == sorted(map(tuple, again.collect()), key=key)
     first = [r for r in nested.collect() if r.n_entries == 5][0]
     assert [e.product_id for e in first.cart] == [None, "P001", "P001", "P002", "P003"]
+
+
+def test_huge_amounts_never_raise(spark, tables):
+    from tillroll.operators import reports
+    from tillroll.operators import promotions as P
+
+    # Made-up absurd amounts.
+    df = _lines(tables, [{"cart": [["P001", "9" * 30], ["P001", "1.00"]]}],
+                products=[("P001", "Books", "Novel", 1e30)])
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        assert weekly_totals(df, ["customer_name"]).collect()[0].weekly_sales == 1.0
+        assert reports.shop_category_sales(df).count() == 1
+        lines = explode_cart(tables.baskets([{}]))
+        promos = tables.promotions([("PROMO1", "P001", dt.date(2024, 3, 1), dt.date(2024, 3, 9), 0.5)])
+        row = P.promo_price_lines(lines, tables.products([("P001", "Books", "Novel", 1e30)]), promos).collect()[0]
+        assert row.promotion_id == "PROMO1" and row.list_price is None
+    spark.conf.set("spark.sql.ansi.enabled", "true")

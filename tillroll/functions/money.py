@@ -17,9 +17,13 @@ CENT_SCALE = 2
 
 
 def to_minor_units(amount: Column | str, scale: int = CENT_SCALE) -> Column:
-    """Amount as a whole number of minor units (cents by default)."""
+    """Amount as a whole number of minor units (cents by default).
+
+    Amounts beyond the 64-bit range (about 9.2e16 currency units at cents)
+    become NULL instead of raising.
+    """
     amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.rint(amount * F.lit(10.0**scale)).cast("long")
+    return F.rint(amount * F.lit(10.0**scale)).try_cast("long")
 
 
 def money_sum(amount: Column | str, scale: int = CENT_SCALE) -> Column:

@@ -199,9 +199,12 @@ def first_active_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame
 
 
 def discounted_price(base_price: Column, discount: Column) -> Column:
-    """Base price in cents times (1 - discount), exact, rounded half away from zero."""
-    base = base_price.cast("decimal(18,2)")
-    factor = F.lit(1).cast("decimal(1,0)") - discount.cast("decimal(18,6)")
+    """Base price in cents times (1 - discount), exact, rounded half away from zero.
+
+    Values outside the decimal range give NULL instead of raising.
+    """
+    base = base_price.try_cast("decimal(18,2)")
+    factor = F.lit(1).cast("decimal(1,0)") - discount.try_cast("decimal(18,6)")
     return F.round(base * factor, 2).cast("double")
 
 

@@ -27,6 +27,19 @@ DEFAULT_SETTINGS = {
 }
 
 
+# Starting points for inputs of many terabytes: a generous shuffle partition
+# count that adaptive execution coalesces, larger scan splits, skew splitting
+# of hot join keys, and a broadcast limit that keeps growing dimensions on
+# sort-merge joins once they exceed it.
+LARGE_INPUT_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "tillroll",

@@ -19,7 +19,7 @@ import os
 import sys
 
 from tillroll.plans import ingest, promotions, quality, reports, suite
-from tillroll.session import build_session
+from tillroll.session import LARGE_INPUT_SETTINGS, build_session
 from tillroll.streaming import sales_stream
 
 JOBS = {}
@@ -39,9 +39,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--master", default=os.environ.get("SPARK_MASTER", "local[*]"))
     parser.add_argument("--rows", type=int, default=20)
+    parser.add_argument("--large-input", action="store_true", help="use settings for many-terabyte inputs")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master)
+    spark = build_session(args.master, settings=LARGE_INPUT_SETTINGS if args.large_input else None)
     out = args.out
     if args.command == "prepare":
         fact = ingest.prepare_sales(spark, args.data, out and os.path.join(out, "sales_fact"))

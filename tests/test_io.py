@@ -139,3 +139,30 @@ def test_report_suite_matches_standalone_jobs(spark, data_root, scratch):
     assert lifts.keys() == direct.keys()
     for k in lifts:
         assert (lifts[k] is None and direct[k] is None) or abs(lifts[k] - direct[k]) < 1e-9
+
+
+def test_merge_clears_a_bucket_whose_new_version_has_no_lines(spark, tables, scratch):
+    first = tables.baskets([{"transaction_id": "T1", "received_at": dt.datetime(2024, 3, 6, 11),
+                             "cart": [["P001", "1.00"], ["P001", "2.00"]]}])
+    again = tables.baskets([{"transaction_id": "T1", "received_at": dt.datetime(2024, 3, 9, 11), "cart": []}])
+    dims = (tables.customers(), tables.products(), tables.shops())
+    table = os.path.join(scratch, "merge")
+    assert ingest.merge_baskets(spark, first, *dims, table, n_buckets=64).count() == 2
+    assert ingest.merge_baskets(spark, again, *dims, table, n_buckets=64).count() == 0
+    assert ingest.merge_baskets(spark, first, *dims, table, n_buckets=64).count() == 0  # older version loses
+
+
+def test_rerun_of_an_emptied_window_clears_it(spark, tables, scratch):
+    base = os.path.join(scratch, "pos")
+    tables.customers().write.parquet(os.path.join(base, "customers.parquet"))
+    tables.products().write.parquet(os.path.join(base, "products.parquet"))
+    tables.shops().write.parquet(os.path.join(base, "shops.parquet"))
+    tables.promotions([]).write.parquet(os.path.join(base, "promotions.parquet"))
+    baskets = os.path.join(base, "baskets.parquet")
+    tables.baskets([{}, {"received_at": dt.datetime(2024, 5, 1)}]).write.parquet(baskets)
+    out = os.path.join(scratch, "windows")
+    window = (dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1))
+    assert ingest.load_arrival_window(spark, base, *window, out).count() == 1
+    tables.baskets([{"received_at": dt.datetime(2024, 5, 1)}]).write.mode("overwrite").parquet(baskets)
+    assert ingest.load_arrival_window(spark, base, *window, out).count() == 0
+    assert spark.read.parquet(out).count() == 0

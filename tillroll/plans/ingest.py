@@ -16,11 +16,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import __version__, schemas
 from tillroll.operators import quality
 from tillroll.operators.cart import explode_cart as explode_cart_rows
-from tillroll.operators.cart import nest_lines
+from tillroll.operators.cart import nest_lines, non_empty_carts
 from tillroll.operators.enrich import sales_lines
 from tillroll.plans.common import SALES_LINES_SQL, load_sales, sales_lines_sql
 from tillroll.session import work_path
@@ -221,10 +222,19 @@ def merge_baskets(
     cols = schemas.BASKETS.fieldNames()
     incoming = incoming.select(*cols).withColumn("_bucket", _merge_bucket(n_buckets))
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
-    if not touched:
-        return read_parquet(spark, fact_dir).drop("_bucket") if path_exists(spark, fact_dir) else (
-            spark.createDataFrame([], schemas.SALES)
-        )
+    if touched:
+        _merge_buckets(spark, incoming, touched, customers, products, shops, current_dir, fact_dir, n_buckets)
+    if not path_exists(spark, fact_dir):
+        return spark.createDataFrame([], schemas.SALES)
+    return read_parquet(spark, fact_dir).select(*schemas.SALES_COLUMNS)
+
+
+_FACT_WITH_BUCKET = T.StructType([*schemas.SALES.fields, T.StructField("_bucket", T.IntegerType())])
+
+
+def _merge_buckets(spark, incoming, touched, customers, products, shops, current_dir, fact_dir, n_buckets):
+    """Recompute and replace the touched buckets of the current and fact tables."""
+    cols = schemas.BASKETS.fieldNames()
     candidates = incoming
     if path_exists(spark, current_dir):
         existing = spark.read.parquet(current_dir).where(F.col("_bucket").isin(touched))
@@ -238,7 +248,17 @@ def merge_baskets(
         "_bucket", _merge_bucket(n_buckets)
     )
     write_parquet(lines, fact_dir, partition_by=["_bucket"], dynamic=True)
-    return read_parquet(spark, fact_dir).select(*schemas.SALES_COLUMNS)
+    # Dynamic overwrite only replaces partitions that receive rows; a touched
+    # bucket whose latest versions yield no lines must be emptied explicitly.
+    filled = non_empty_carts(merged).select("_bucket").distinct().collect()
+    for bucket in sorted(set(touched) - {r["_bucket"] for r in filled}):
+        replace_partition(spark.createDataFrame([], schemas.SALES), fact_dir, "_bucket", bucket)
+
+
+def replace_partition(df: DataFrame, root: str, column: str, value) -> None:
+    """Replace the single partition ``column=value`` of the table at ``root``
+    with ``df`` (which lacks the partition column), even when ``df`` is empty."""
+    write_parquet(df, os.path.join(root, f"{column}={value}"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -278,10 +298,11 @@ def load_arrival_window(
 ) -> DataFrame:
     """Write the sales lines of baskets received in [from_ts, to_ts).
 
-    The window's lines go to their own partition of ``out_dir`` and replace
-    only that partition, so re-running a window after a stop neither loses
-    nor duplicates lines, and consecutive windows add up to the whole fact.
-    Returns the window's stored lines.
+    The window's lines replace exactly their own partition of ``out_dir``
+    (``arrival_window=<from>-<to>``), also when the window now holds no rows,
+    so re-running a window after a stop neither loses nor duplicates lines,
+    and consecutive windows add up to the whole fact. Returns the window's
+    stored lines.
     """
     t = load_tables(spark, base_dir)
     arrived = t.baskets.where(
@@ -289,11 +310,9 @@ def load_arrival_window(
         & (F.col("received_at") < F.lit(to_ts).cast("timestamp_ntz"))
     )
     label = f"{_window_label(from_ts)}-{_window_label(to_ts)}"
-    lines = sales_lines(arrived, t.customers, t.products, t.shops).withColumn(
-        "arrival_window", F.lit(label)
-    )
-    write_parquet(lines, out_dir, partition_by=["arrival_window"], dynamic=True)
-    stored = read_parquet(spark, out_dir)
+    lines = sales_lines(arrived, t.customers, t.products, t.shops)
+    replace_partition(lines, out_dir, "arrival_window", label)
+    stored = spark.read.parquet(out_dir)
     return stored.where(F.col("arrival_window") == label).select(*schemas.SALES_COLUMNS)
 
 

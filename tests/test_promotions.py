@@ -189,3 +189,29 @@ def test_lift_from_sale_time_totals_equals_line_level(tables):
     line_level = P.promotion_lift(P.promo_period_stats(P.flag_promotions(sales, promos), keys), keys)
     via_totals = lift_from_totals(P.sale_time_totals(sales, keys), promos, keys)
     assert sorted(map(tuple, line_level.collect()), key=str) == sorted(map(tuple, via_totals.collect()), key=str)
+
+
+def test_first_active_promotion_matches_brute_force(tables):
+    import random
+
+    rnd = random.Random(5)
+    promos = []
+    for i in range(60):
+        start = D(2024, 3, 1) + dt.timedelta(days=rnd.randint(0, 20))
+        end = start + dt.timedelta(days=rnd.randint(-1, 6)) if rnd.random() > 0.05 else None
+        disc = rnd.choice([0.1, 0.2, 0.25, 0.5, None])
+        promos.append((f"PROMO{rnd.randint(0, 1200):0{rnd.choice([3, 4])}d}", f"P{rnd.randint(0, 3)}", start, end, disc))
+    lines = []
+    for i in range(400):
+        day = dt.datetime(2024, 3, 1) + dt.timedelta(days=rnd.randint(0, 28))
+        t = day if rnd.random() < 0.4 else day + dt.timedelta(seconds=rnd.randint(1, 86399))
+        lines.append((f"T{i}", t if rnd.random() > 0.03 else None, f"P{rnd.randint(0, 4)}"))
+    df = tables.spark.createDataFrame(lines, "transaction_id string, date timestamp_ntz, product_id string")
+    got = {r.transaction_id: r._promotion_id for r in P.first_active_promotion(df, tables.promotions(promos)).collect()}
+
+    def first(t, product):
+        active = [p for p in promos if p[1] == product and p[4] is not None and p[3] is not None and t is not None
+                  and dt.datetime.combine(p[2], dt.time()) <= t <= dt.datetime.combine(p[3], dt.time())]
+        return min(active, key=lambda p: (int(p[0][5:]), p[0]))[0] if active else None
+
+    assert got == {tid: first(t, product) for tid, t, product in lines}

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import lift_ratio, money_sum, promotion_order, safe_divide, to_minor_units
 
-# Width of the join buckets, in days.
+# Width of the join buckets, in days. Expected-price lookup relies on
+# one-day buckets (a promotion's activity within a day is then decided by
+# whether the sale is at midnight).
 BUCKET_DAYS = 1
 
 
@@ -165,32 +167,31 @@ def mean_lift_by_class(paired: DataFrame) -> DataFrame:
 def first_active_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     """Attach the first applying promotion (in promotion-number order) to each line.
 
-    Promotions with a discount are grouped per (product, day) into a list
-    sorted by promotion number, holding only the promotions running that
-    day; each line filters its day's list for the promotions running at its
-    time and takes the first. One row out per line in; ``_promotion_id`` and
+    Within one day a promotion's activity depends only on whether the sale
+    is exactly at 00:00:00: on its end day a promotion counts only at that
+    instant, on every earlier day of its range all day long. So each
+    (product, day) has two candidate sets, and the first promotion of each
+    is a plain ``min`` aggregation over the promotion days (partial before
+    the shuffle). Each line then joins to one (product, day) row and picks
+    the midnight or the rest-of-day winner: constant work per line, however
+    many promotions overlap. One row out per line in; ``_promotion_id`` and
     ``_discount`` are NULL without one.
     """
-    buckets = promotion_buckets(promotions.where(F.col("discount_percentage").isNotNull()))
-    lists = buckets.groupBy(F.col("product_id").alias("_p_product"), "_bucket").agg(
-        F.sort_array(
-            F.collect_list(
-                F.struct(
-                    promotion_order("promotion_id").alias("order"),
-                    F.col("start_date").cast("timestamp_ntz").alias("start_ts"),
-                    F.col("end_date").cast("timestamp_ntz").alias("end_ts"),
-                    F.col("discount_percentage").alias("discount"),
-                )
-            )
-        ).alias("_promos")
+    days = promotion_buckets(promotions.where(F.col("discount_percentage").isNotNull()))
+    candidate = F.struct(
+        promotion_order("promotion_id").alias("order"),
+        F.col("discount_percentage").alias("discount"),
     )
-    keyed = lines.withColumn("_l_bucket", line_bucket("date"))
-    cond = (keyed["product_id"] == lists["_p_product"]) & (keyed["_l_bucket"] == lists["_bucket"])
-    joined = keyed.join(lists, cond, "left")
-    running = F.filter(
-        "_promos", lambda p: (F.col("date") >= p["start_ts"]) & (F.col("date") <= p["end_ts"])
+    before_end = F.col("_bucket") < _day_bucket(F.col("end_date"))
+    winners = days.groupBy(F.col("product_id").alias("_p_product"), "_bucket").agg(
+        F.min(candidate).alias("_at_midnight"),
+        F.min(F.when(before_end, candidate)).alias("_after_midnight"),
     )
-    first = F.get(running, 0)
+    keyed = lines.withColumn("_l_bucket", line_bucket("date"))
+    cond = (keyed["product_id"] == winners["_p_product"]) & (keyed["_l_bucket"] == winners["_bucket"])
+    joined = keyed.join(winners, cond, "left")
+    at_midnight = F.col("date") == F.to_date("date").cast("timestamp_ntz")
+    first = F.when(at_midnight, F.col("_at_midnight")).otherwise(F.col("_after_midnight"))
     return joined.select(
         *lines.columns,
         first["order"]["promotion_id"].alias("_promotion_id"),

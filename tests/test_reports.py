@@ -122,3 +122,17 @@ def test_arrival_delay_profile(tables):
     ])
     got = {r.delay_days: (r.basket_rows, r.share) for r in arrival_delay_profile(b).collect()}
     assert got == {0: (1, 0.25), 1: (1, 0.25), 5: (1, 0.25), None: (1, 0.25)}
+
+
+def test_basket_size_mix(tables):
+    from tillroll.operators.reports import basket_size_mix
+
+    b = tables.baskets([
+        {"cart": [["P001", "-1.00"], ["P002", "-2.50"]]},
+        {"cart": [["P001", "-1.00"], ["P002", "n/a"]]},
+        {"cart": [["P001", "1.00"], ["P002", "2.00"]]},
+        {"cart": None},
+        {"cart": [], "shop_id": "S001"},
+    ])
+    got = sorted((r.shop_id, r.n_entries, r.is_return, r.basket_rows) for r in basket_size_mix(b).collect())
+    assert got == [("S000", 0, False, 1), ("S000", 2, False, 2), ("S000", 2, True, 1), ("S001", 0, False, 1)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import quantiles, ranking, reports, velocity, weekly
 from tillroll.plans.common import MONEY_SUM_SQL, SALES_LINES_SQL, WEEK_START_SQL, load_sales
+from tillroll.sources import read_table
 from tillroll.sources.sinks import stage_table
 
 PRODUCT_KEYS = ["product_id", "product_name"]
@@ -367,3 +368,18 @@ def top_category_per_shop(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekday_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales lines per day of the week, to find the busiest trading day."""
     return reports.weekday_volume(load_sales(spark, base_dir))
+
+
+BASKET_SIZE_MIX_SQL = r"""
+SELECT shop_id, CAST(coalesce(len(cart), 0) AS INTEGER) AS n_entries,
+       coalesce(len(cart) > 0 AND len(list_filter(cart, lambda e:
+         NOT coalesce(regexp_full_match(e[2], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                      AND TRY_CAST(e[2] AS DOUBLE) < 0, false))) = 0, false) AS is_return,
+       COUNT(*) AS basket_rows
+FROM baskets GROUP BY ALL
+"""
+
+
+def basket_size_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Basket rows per shop, cart size and return flag, to watch very large carts."""
+    return reports.basket_size_mix(read_table(spark, base_dir, "baskets"))

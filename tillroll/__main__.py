@@ -22,13 +22,17 @@ from tillroll.plans import ingest, promotions, quality, reports, suite
 from tillroll.session import LARGE_INPUT_SETTINGS, build_session
 from tillroll.streaming import sales_stream
 
+# Streaming sources are building blocks, not jobs with a printable result.
+_NOT_JOBS = {"sales_line_stream"}
+
 JOBS = {}
 for _module in (ingest, promotions, quality, reports, suite, sales_stream):
     for _name in dir(_module):
         _fn = getattr(_module, _name)
         code = getattr(_fn, "__code__", None)
         if code and code.co_varnames[:2] == ("spark", "base_dir") and not _name.startswith("_"):
-            JOBS[_name] = _fn
+            if _name not in _NOT_JOBS:
+                JOBS[_name] = _fn
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -75,3 +75,13 @@ def test_weekly_spend_merges_changed_groups_across_batches(spark, data_root, scr
     got = Counter(map(tuple, spark.read.parquet(table).select("customer_name", "week_start", "total_spend").collect()))
     expected = Counter(map(tuple, reports.weekly_customer_spend(spark, base).collect()))
     assert got == expected
+
+
+def test_fact_stream_from_a_folder_of_part_files(spark, tables, data_root, scratch):
+    base = os.path.join(scratch, "pos")
+    src = os.path.join(data_root, "sf0.001")
+    for name in ("customers", "products", "shops", "promotions"):
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(os.path.join(base, f"{name}.parquet"))
+    _split_baskets(spark, src, os.path.join(base, "baskets.parquet"), parts=2)
+    got = Counter(map(tuple, S.stream_sales_fact(spark, base, os.path.join(scratch, "out")).collect()))
+    assert got == Counter(map(tuple, load_sales(spark, src).collect()))

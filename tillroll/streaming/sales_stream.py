@@ -51,9 +51,23 @@ def basket_stream(
     return reader.parquet(folder)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def sales_line_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sales lines of streamed baskets enriched with the static dimensions."""
-    baskets = basket_stream(spark, base_dir, "baskets.parquet", max_files_per_trigger)
+    """Sales lines of streamed baskets enriched with the static dimensions.
+
+    ``baskets.parquet`` below ``base_dir`` may be a folder of part files (new
+    deliveries land there) or a single file next to the other tables.
+    """
+    source = os.path.join(base_dir, "baskets.parquet")
+    if _is_folder(spark, source):
+        baskets = basket_stream(spark, source, None, max_files_per_trigger)
+    else:
+        baskets = basket_stream(spark, base_dir, "baskets.parquet", max_files_per_trigger)
     return sales_lines(
         baskets,
         read_table(spark, base_dir, "customers"),

@@ -223,7 +223,14 @@ def merge_baskets(
     incoming = incoming.select(*cols).withColumn("_bucket", _merge_bucket(n_buckets))
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
     if touched:
-        _merge_buckets(spark, incoming, touched, customers, products, shops, current_dir, fact_dir, n_buckets)
+        _merge_buckets(
+            incoming,
+            touched,
+            dims=(customers, products, shops),
+            current_dir=current_dir,
+            fact_dir=fact_dir,
+            n_buckets=n_buckets,
+        )
     if not path_exists(spark, fact_dir):
         return spark.createDataFrame([], schemas.SALES)
     return read_parquet(spark, fact_dir).select(*schemas.SALES_COLUMNS)
@@ -232,8 +239,18 @@ def merge_baskets(
 _FACT_WITH_BUCKET = T.StructType([*schemas.SALES.fields, T.StructField("_bucket", T.IntegerType())])
 
 
-def _merge_buckets(spark, incoming, touched, customers, products, shops, current_dir, fact_dir, n_buckets):
+def _merge_buckets(
+    incoming: DataFrame,
+    touched: list[int],
+    *,
+    dims: tuple[DataFrame, DataFrame, DataFrame],
+    current_dir: str,
+    fact_dir: str,
+    n_buckets: int,
+) -> None:
     """Recompute and replace the touched buckets of the current and fact tables."""
+    spark = incoming.sparkSession
+    customers, products, shops = dims
     cols = schemas.BASKETS.fieldNames()
     candidates = incoming
     if path_exists(spark, current_dir):

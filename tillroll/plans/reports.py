@@ -248,7 +248,8 @@ def classify_exact(averages: DataFrame) -> DataFrame:
     computed once and staged rather than derived from the lines twice.
     """
     averages = _materialized(averages)
-    return velocity.classify(averages, quantiles.exact_thresholds(averages, "avg_weekly_sales"))
+    thresholds = quantiles.exact_thresholds(averages, "avg_weekly_sales", input_staged=True)
+    return velocity.classify(averages, thresholds)
 
 
 def classify_approx(averages: DataFrame) -> DataFrame:

@@ -75,9 +75,12 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            context = spark.sparkContext
+            root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        except NotImplementedError:
+            # Sessions without SparkContext access (Spark Connect).
+            root = None
     if not root and required:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared folder for written tables"

@@ -84,10 +84,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     so retried tasks see the same rows); a large input already has many
     splits and is left untouched, so no extra shuffle happens at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def load_tables(spark: SparkSession, base_dir: str) -> RawTables:

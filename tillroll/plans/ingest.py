@@ -211,7 +211,8 @@ def merge_baskets(
     ``table_dir/current`` keeps the latest version of every transaction and
     ``table_dir/fact`` its sales lines, both partitioned by a hash bucket of
     the transaction id. Only buckets touched by ``incoming`` are read,
-    recomputed and replaced (dynamic partition overwrite). Latest-version
+    recomputed and replaced (dynamic partition overwrite, and an explicit
+    replacement for a touched bucket left without lines). Latest-version
     selection is a max, so merging the same rows again, or in any order or
     batching, gives the same table. The merged rows are staged in the
     shared checkpoint folder before the overwrite, so a table is never read

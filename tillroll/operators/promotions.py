@@ -34,6 +34,35 @@ def line_bucket(ts: Column | str) -> Column:
     return _day_bucket(F.to_date(ts))
 
 
+# Rows whose join key is NULL can never match; they get one of this many
+# salt values (the other side always carries 0) so that they spread over
+# many tasks instead of landing in the single partition of the NULL key.
+NULL_KEY_SALTS = 64
+
+
+def zero_salt(key: Column) -> Column:
+    """Salt 0 for the side whose keys are never NULL.
+
+    Written as an expression of the key (always 0) rather than a literal, so
+    the optimizer keeps the salt as a join key instead of folding it away.
+    """
+    return F.pmod(F.xxhash64(key), F.lit(1)).cast("int")
+
+
+def null_key_salt(df: DataFrame, *keys: str) -> Column:
+    """0 for rows with all keys present, else a deterministic salt in 1..N.
+
+    The salt hashes the whole row, and is only computed for rows with a
+    missing key, so retried tasks give the same salt.
+    """
+    missing = F.lit(False)
+    for key in keys:
+        missing = missing | F.col(key).isNull()
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    salt = F.lit(1) + F.pmod(row_hash, F.lit(NULL_KEY_SALTS)).cast("int")
+    return F.when(missing, salt).otherwise(F.lit(0))
+
+
 def valid_intervals(promotions: DataFrame) -> DataFrame:
     """Promotions whose day range is usable: both bounds present, end >= start."""
     return promotions.where(
@@ -64,14 +93,17 @@ def flag_promotions(sales: DataFrame, promotions: DataFrame) -> DataFrame:
     promo = promotion_buckets(promotions).select(
         F.col("product_id").alias("_p_product"),
         "_bucket",
+        zero_salt(F.col("product_id")).alias("_p_salt"),
         F.col("start_date").alias("_p_start"),
         F.col("end_date").alias("_p_end"),
         F.lit(True).alias("_p_hit"),
     )
     lines = sales.withColumn("_l_bucket", line_bucket("date"))
+    lines = lines.withColumn("_l_salt", null_key_salt(lines, "product_id", "_l_bucket"))
     cond = (
         (lines["product_id"] == promo["_p_product"])
         & (lines["_l_bucket"] == promo["_bucket"])
+        & (lines["_l_salt"] == promo["_p_salt"])
         & _active(lines["date"], promo["_p_start"], promo["_p_end"])
     )
     joined = lines.join(promo, cond, "left")
@@ -186,9 +218,14 @@ def first_active_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame
     winners = days.groupBy(F.col("product_id").alias("_p_product"), "_bucket").agg(
         F.min(candidate).alias("_at_midnight"),
         F.min(F.when(before_end, candidate)).alias("_after_midnight"),
-    )
+    ).withColumn("_p_salt", zero_salt(F.col("_p_product")))
     keyed = lines.withColumn("_l_bucket", line_bucket("date"))
-    cond = (keyed["product_id"] == winners["_p_product"]) & (keyed["_l_bucket"] == winners["_bucket"])
+    keyed = keyed.withColumn("_l_salt", null_key_salt(keyed, "product_id", "_l_bucket"))
+    cond = (
+        (keyed["product_id"] == winners["_p_product"])
+        & (keyed["_l_bucket"] == winners["_bucket"])
+        & (keyed["_l_salt"] == winners["_p_salt"])
+    )
     joined = keyed.join(winners, cond, "left")
     at_midnight = F.col("date") == F.to_date("date").cast("timestamp_ntz")
     first = F.when(at_midnight, F.col("_at_midnight")).otherwise(F.col("_after_midnight"))

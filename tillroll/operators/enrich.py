@@ -8,7 +8,8 @@ a dimension id present in k rows yields k lines (the fact reproduces what
 the dimension tables say). No join is forced to broadcast; Spark's size
 threshold and adaptive execution choose broadcast only for small measured
 sides, and skewed keys (the walk-in guest, everyday products) are split by
-adaptive skew-join handling.
+adaptive skew-join handling. Rows with a NULL key can never match; they are
+salted so that they do not all land in one task.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cart import explode_entries, non_empty_carts, parse_headers
+from tillroll.operators.salting import null_key_salt, zero_salt
 from tillroll.schemas import SALES_COLUMNS
 
 
@@ -29,22 +31,26 @@ def qualify_name(dim: DataFrame, id_col: str, key_alias: str, name_alias: str, *
     )
 
 
+def _left_join_salted(left: DataFrame, dim: DataFrame, key: str, dim_key: str) -> DataFrame:
+    """Left equi-join on ``key`` = ``dim_key``; NULL keys are salted (see salting)."""
+    salted = left.withColumn("_salt", null_key_salt(left, key))
+    dim = dim.withColumn("_dim_salt", zero_salt(F.col(dim_key)))
+    cond = (salted[key] == dim[dim_key]) & (salted["_salt"] == dim["_dim_salt"])
+    return salted.join(dim, cond, "left").drop("_salt", "_dim_salt", dim_key)
+
+
 def enrich_headers(headers: DataFrame, customers: DataFrame, shops: DataFrame) -> DataFrame:
     """Attach shop and customer names to basket headers by left joins."""
     shop_dim = qualify_name(shops, "shop_id", "_shop_key", "shop_name")
     customer_dim = qualify_name(customers, "customer_id", "_customer_key", "customer_name")
-    with_shop = headers.join(shop_dim, headers["shop_id"] == shop_dim["_shop_key"], "left")
-    with_customer = with_shop.join(
-        customer_dim, with_shop["purchaser_id"] == customer_dim["_customer_key"], "left"
-    )
-    return with_customer.drop("_shop_key", "_customer_key")
+    with_shop = _left_join_salted(headers, shop_dim, "shop_id", "_shop_key")
+    return _left_join_salted(with_shop, customer_dim, "purchaser_id", "_customer_key")
 
 
 def enrich_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Attach product name and category to lines by a left join."""
     product_dim = qualify_name(products, "product_id", "_product_key", "product_name", "category")
-    joined = lines.join(product_dim, lines["product_id"] == product_dim["_product_key"], "left")
-    return joined.drop("_product_key")
+    return _left_join_salted(lines, product_dim, "product_id", "_product_key")
 
 
 def sales_lines(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import lift_ratio, money_sum, promotion_order, safe_divide, to_minor_units
+from tillroll.operators.salting import null_key_salt, zero_salt
 
 # Width of the join buckets, in days. Expected-price lookup relies on
 # one-day buckets (a promotion's activity within a day is then decided by
@@ -34,35 +35,6 @@ def line_bucket(ts: Column | str) -> Column:
     return _day_bucket(F.to_date(ts))
 
 
-# Rows whose join key is NULL can never match; they get one of this many
-# salt values (the other side always carries 0) so that they spread over
-# many tasks instead of landing in the single partition of the NULL key.
-NULL_KEY_SALTS = 64
-
-
-def zero_salt(key: Column) -> Column:
-    """Salt 0 for the side whose keys are never NULL.
-
-    Written as an expression of the key (always 0) rather than a literal, so
-    the optimizer keeps the salt as a join key instead of folding it away.
-    """
-    return F.pmod(F.xxhash64(key), F.lit(1)).cast("int")
-
-
-def null_key_salt(df: DataFrame, *keys: str) -> Column:
-    """0 for rows with all keys present, else a deterministic salt in 1..N.
-
-    The salt hashes the whole row, and is only computed for rows with a
-    missing key, so retried tasks give the same salt.
-    """
-    missing = F.lit(False)
-    for key in keys:
-        missing = missing | F.col(key).isNull()
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    salt = F.lit(1) + F.pmod(row_hash, F.lit(NULL_KEY_SALTS)).cast("int")
-    return F.when(missing, salt).otherwise(F.lit(0))
-
-
 def valid_intervals(promotions: DataFrame) -> DataFrame:
     """Promotions whose day range is usable: both bounds present, end >= start."""
     return promotions.where(

@@ -15,12 +15,11 @@ SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
 
 
-def add_sketch(docs: DataFrame, text: str, name: str, size: int = SKETCH_SIZE) -> DataFrame:
-    """Add the sketch of column ``text`` as array<bigint> column ``name``.
+def add_shingles(docs: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the hashes of all five-word shingles of ``text``, in their order.
 
     Words are separated by white space. A text of fewer than five words has
-    one shingle of all its words; a text without words (or NULL) has an
-    empty sketch. Texts with equal words have equal sketches.
+    one shingle of all its words; one without words (or NULL) has none.
     """
     words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"\s+"), lambda w: w != "")
     hashes = F.col("_words")
@@ -28,14 +27,18 @@ def add_sketch(docs: DataFrame, text: str, name: str, size: int = SKETCH_SIZE) -
         F.slice(hashes, 1, F.greatest(F.size(hashes) - (SHINGLE_WORDS - 1), F.least(F.size(hashes), F.lit(1)))),
         lambda first, i: F.xxhash64(first, *[F.get(hashes, i + j) for j in range(1, SHINGLE_WORDS)]),
     )
-    # Separate steps, each used more than once: Spark then computes the
-    # arrays once a row and not again for every element.
-    return (
-        docs.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
-        .withColumn("_shingles", F.sort_array(F.array_distinct(shingles)))
-        .withColumn(name, F.slice("_shingles", 1, F.least(F.size("_shingles"), F.lit(size))))
-        .drop("_words", "_shingles")
-    )
+    # The hashed words are a step of their own, used more than once: Spark
+    # then computes them once a row and not again for every shingle.
+    return docs.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w))).withColumn(name, shingles).drop("_words")
+
+
+def add_sketch(docs: DataFrame, text: str, name: str, size: int = SKETCH_SIZE) -> DataFrame:
+    """Add the sketch of column ``text`` as array<bigint> column ``name``.
+
+    Texts with equal words have equal sketches; without words it is empty.
+    """
+    distinct = F.sort_array(F.array_distinct("_shingles"))
+    return add_shingles(docs, text, "_shingles").withColumn(name, F.slice(distinct, 1, size)).drop("_shingles")
 
 
 def merge_sketches(parts: DataFrame, key: str, sketch: str, size: int = SKETCH_SIZE) -> DataFrame:

@@ -51,7 +51,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: floa
     full_before = F.coalesce(
         F.sum("most").over(by_fullness.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)
     )
-    weight_left = F.sum("weight").over(by_fullness.rowsBetween(0, Window.unboundedFollowing))
+    weight_before = F.sum("weight").over(by_fullness.rowsBetween(Window.unboundedPreceding, 0)) - F.col("weight")
+    weight_left = F.sum("weight").over(everything) - weight_before
     level = (F.sum("source_size").over(everything) - full_before) / weight_left
     return (
         sources.withColumn("level", level)

@@ -38,7 +38,7 @@ def ring_arcs(spark: SparkSession, n_shards: int, virtual_nodes: int) -> DataFra
         .agg(F.min("owner").alias("owner"))
     )
     node = F.when(F.col("owner").isNotNull(), F.struct(F.col("cell").alias("arc"), "owner"))
-    clockwise = Window.orderBy("cell").rowsBetween(0, Window.unboundedFollowing)
+    clockwise = Window.orderBy(F.desc("cell")).rowsBetween(Window.unboundedPreceding, 0)
     around = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         spark.range(1 << CELL_BITS)
@@ -48,7 +48,7 @@ def ring_arcs(spark: SparkSession, n_shards: int, virtual_nodes: int) -> DataFra
         .select(
             "cell",
             F.coalesce(
-                F.first("node", ignorenulls=True).over(clockwise),
+                F.last("node", ignorenulls=True).over(clockwise),
                 F.first("node", ignorenulls=True).over(around),
             ).alias("next_node"),
         )

@@ -73,17 +73,22 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, least_pull: float = 2e-3, ri
     so a short clean text needs no proof of being good.
     """
     n_grades = max(int(grades.max(initial=0)) + 1, 2)
-    columns, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     above = grades[:, None] > np.arange(n_grades - 1)
     # Rows of a rare and a common grade weigh alike.
     share = (1 / np.bincount(grades, minlength=n_grades).clip(1))[grades] / len(np.unique(grades))
     size = 1 << FEATURE_BITS
-    level = share @ above
-    pulls = [np.bincount(columns, weights=(share * (a - p))[owner], minlength=size) for a, p in zip(above.T, level)]
-    told = np.flatnonzero(np.min(pulls, axis=0) <= -least_pull)
+    pull_of_row = share[:, None] * (above - share @ above)
+    pulls = np.zeros((n_grades - 1, size))
+    for at in range(0, len(rows), 500):  # in parts, to keep the driver's memory small
+        columns = np.concatenate(rows[at : at + 500])
+        lengths = [len(r) for r in rows[at : at + 500]]
+        for pull, of_row in zip(pulls, pull_of_row[at : at + 500].T):
+            pull += np.bincount(columns, weights=np.repeat(of_row, lengths), minlength=size)
+    told = np.flatnonzero(pulls.min(axis=0) <= -least_pull)
     place = np.full(size, -1)
     place[told] = np.arange(len(told))
-    columns, owner = place[columns][place[columns] >= 0], owner[place[columns] >= 0]
+    rows = [place[r][place[r] >= 0] for r in rows]
+    columns, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     lengths = np.bincount(owner, minlength=len(rows))
     # The curvature along a feature is at most this, so no step overshoots.
     curve = above.shape[1] / 4 * np.bincount(columns, weights=(share * lengths)[owner], minlength=len(told)) + ridge

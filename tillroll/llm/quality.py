@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 FEATURE_BITS = 18
 
 #: At most this many labelled documents are used to fit, chosen by a hash.
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 8_000
 
 #: Documents are kept at this probability of the top grade.
 MIN_CLEAN_PROBABILITY = 0.5

@@ -1,5 +1,7 @@
 """File round trips, stored tables, merges and arrival-window loads."""
 
+import pytest
+import time
 import datetime as dt
 import os
 from collections import Counter
@@ -72,6 +74,28 @@ def test_quarantine_splits_rows(spark, data_root, scratch):
     assert bad.where(F.size("reasons") == 0).count() == 0
 
 
+def test_quarantine_of_no_baskets_is_empty(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    folder = os.path.join(scratch, "raw")
+    for name in ("customers", "products", "shops", "promotions", "baskets"):
+        table = spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+        table.limit(0 if name == "baskets" else 10).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    assert ingest.quarantine_bad_baskets(spark, folder, os.path.join(scratch, "out")).count() == 0
+    assert ingest.clean_baskets(spark, os.path.join(scratch, "out")).columns == schemas.BASKETS.fieldNames()
+
+
+@pytest.mark.parametrize("zone", ["Europe/Berlin", "America/New_York"])
+def test_arrival_bounds_ignore_the_host_time_zone(spark, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        bound = spark.range(1).select(ingest._zoneless(dt.datetime(2025, 1, 1)).cast("string")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert bound == "2025-01-01 00:00:00"
+
+
 def _upserted_expected(spark, baskets, t):
     latest = baskets.groupBy("transaction_id").agg(F.max("received_at").alias("m"))
     kept = baskets.join(latest, (baskets.transaction_id == latest.transaction_id) & (baskets.received_at == latest.m), "left_semi").distinct()

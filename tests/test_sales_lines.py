@@ -1,6 +1,7 @@
 """Flattening, parsing and enrichment of baskets into sales lines."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -46,12 +47,16 @@ def test_bad_values_become_null_without_errors(spark, tables):
     ]
     for ansi in ("true", "false"):
         spark.conf.set("spark.sql.ansi.enabled", ansi)
-        rows = _lines(tables, baskets).collect()
+        try:
+            rows = _lines(tables, baskets).collect()
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", "true")
         assert all(r.date is None for r in rows)
-        prices = [r.price_paid for r in rows]
-        assert prices == [None, None, 1.0, None] + [None] * 6 + [5.0, 5.0, 0.5, -0.0] + [None]
-        assert [r.product_id for r in rows][:4] == ["P001", "P001", None, "P001"]
-    spark.conf.set("spark.sql.ansi.enabled", "true")
+        found = Counter((r.transaction_id, r.product_id, r.price_paid) for r in rows)
+        assert found == Counter(
+            [("T00000", "P001", None)] * 3 + [("T00000", None, 1.0)] + [("T00001", "P001", None)] * 6
+            + [("T00002", "P001", p) for p in (5.0, 5.0, 0.5, -0.0)] + [("T00003", "P001", None)]
+        )
 
 
 def test_dimension_fan_out_and_unknown_ids(tables):
@@ -136,5 +141,5 @@ def test_huge_amounts_never_raise(spark, tables):
         lines = explode_cart(tables.baskets([{}]))
         promos = tables.promotions([("PROMO1", "P001", dt.date(2024, 3, 1), dt.date(2024, 3, 9), 0.5)])
         row = P.promo_price_lines(lines, tables.products([("P001", "Books", "Novel", 1e30)]), promos).collect()[0]
-        assert row.promotion_id == "PROMO1" and row.list_price is None
+        assert row.promotion_id == "PROMO1" and row.list_price == 5e29
     spark.conf.set("spark.sql.ansi.enabled", "true")

@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data", help="folder holding baskets/customers/products/shops/promotions .parquet")
     parser.add_argument("job", nargs="?", help="job name for 'show'")
     parser.add_argument("--out", help="output folder")
-    parser.add_argument("--master", default=os.environ.get("SPARK_MASTER", "local[*]"))
+    parser.add_argument("--master", default=os.environ.get("SPARK_MASTER"))
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--large-input", action="store_true", help="use settings for many-terabyte inputs")
     args = parser.parse_args(argv)

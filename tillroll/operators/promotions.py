@@ -239,11 +239,12 @@ def first_active_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame
 def discounted_price(base_price: Column, discount: Column) -> Column:
     """Base price in cents times (1 - discount), exact, rounded half away from zero.
 
-    Values outside the decimal range give NULL instead of raising.
+    Prices outside the decimal range are discounted as doubles.
     """
     base = base_price.try_cast("decimal(18,2)")
     factor = F.lit(1).cast("decimal(1,0)") - discount.try_cast("decimal(18,6)")
-    return F.round(base * factor, 2).cast("double")
+    exact = F.round(base * factor, 2).cast("double")
+    return F.coalesce(exact, base_price.cast("double") * (1 - discount.cast("double")))
 
 
 def promo_price_lines(lines: DataFrame, products: DataFrame, promotions: DataFrame) -> DataFrame:

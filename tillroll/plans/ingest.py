@@ -14,7 +14,7 @@ import datetime as dt
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,26 +154,24 @@ SELECT * FROM checked WHERE len(reasons) > 0
 def quarantine_bad_baskets(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate basket rows; store clean rows and quarantined rows with reasons.
 
-    One pass writes a table partitioned by status: ``status=clean`` holds
-    the basket rows that break no rule (raw columns), ``status=quarantine``
-    the others with their reasons. Returns the quarantined rows as
+    Two tables are written below the output folder: ``clean`` holds the
+    basket rows that break no rule (raw columns), ``quarantine`` the others
+    with their reasons. Returns the quarantined rows as
     (transaction_id, received_at, reasons, n_entries).
     """
     t = load_tables(spark, base_dir)
-    checked = quality.basket_problems(t.baskets, t.customers, t.products, t.shops)
-    status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked = stage_table(quality.basket_problems(t.baskets, t.customers, t.products, t.shops), "checked-baskets")
     out = out_dir or default_output(spark, "baskets_checked", base_dir)
-    write_parquet(checked.withColumn("status", status), out, partition_by=["status"])
-    stored = spark.read.parquet(out)
-    return stored.where(F.col("status") == "quarantine").select(
-        "transaction_id", "received_at", "reasons", "n_entries"
-    )
+    clean, bad = F.size("reasons") == 0, F.size("reasons") > 0
+    write_parquet(checked.where(clean).select(*schemas.BASKETS.fieldNames()), os.path.join(out, "clean"))
+    write_parquet(checked.where(bad), os.path.join(out, "quarantine"))
+    stored = spark.read.schema(checked.schema).parquet(os.path.join(out, "quarantine"))
+    return stored.select("transaction_id", "received_at", "reasons", "n_entries")
 
 
 def clean_baskets(spark: SparkSession, checked_dir: str) -> DataFrame:
     """The clean basket table written by :func:`quarantine_bad_baskets`."""
-    stored = spark.read.parquet(checked_dir)
-    return stored.where(F.col("status") == "clean").select(*schemas.BASKETS.fieldNames())
+    return read_parquet(spark, os.path.join(checked_dir, "clean"), schemas.BASKETS)
 
 
 # --- merging re-sent transactions ---------------------------------------------------
@@ -307,6 +305,11 @@ def _window_label(ts: dt.datetime) -> str:
     return ts.strftime("%Y%m%dT%H%M%S%f")
 
 
+def _zoneless(ts: dt.datetime) -> Column:
+    """The wall-clock time as written, whatever time zone this host is in."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def load_arrival_window(
     spark: SparkSession,
     base_dir: str,
@@ -324,8 +327,7 @@ def load_arrival_window(
     """
     t = load_tables(spark, base_dir)
     arrived = t.baskets.where(
-        (F.col("received_at") >= F.lit(from_ts).cast("timestamp_ntz"))
-        & (F.col("received_at") < F.lit(to_ts).cast("timestamp_ntz"))
+        (F.col("received_at") >= _zoneless(from_ts)) & (F.col("received_at") < _zoneless(to_ts))
     )
     label = f"{_window_label(from_ts)}-{_window_label(to_ts)}"
     lines = sales_lines(arrived, t.customers, t.products, t.shops)
@@ -348,11 +350,14 @@ def yearly_windows(spark: SparkSession, base_dir: str) -> list[tuple[dt.datetime
 def append_sales_by_arrival(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the fact window by window (calendar years of arrival) and return it."""
     out = out_dir or default_output(spark, "sales_by_arrival", base_dir)
-    for from_ts, to_ts in yearly_windows(spark, base_dir):
+    windows = yearly_windows(spark, base_dir)
+    for from_ts, to_ts in windows:
         load_arrival_window(spark, base_dir, from_ts, to_ts, out)
     if not path_exists(spark, out):
         return spark.createDataFrame([], schemas.SALES)
-    return read_parquet(spark, out).select(*schemas.SALES_COLUMNS)
+    labels = [f"{_window_label(a)}-{_window_label(b)}" for a, b in windows]
+    # Windows of earlier runs that the baskets no longer cover stay out.
+    return read_parquet(spark, out).where(F.col("arrival_window").isin(labels)).select(*schemas.SALES_COLUMNS)
 
 
 # --- exports -----------------------------------------------------------------------

@@ -41,7 +41,7 @@ LARGE_INPUT_SETTINGS = {
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "tillroll",
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
@@ -49,10 +49,13 @@ def build_session(
 ) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
+    Without ``master`` the one given to spark-submit or the cluster holds.
     ``checkpoint_dir`` is only applied when the cluster has not named one in
     ``spark.checkpoint.dir``; on a cluster that folder must be shared storage.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_SETTINGS)
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

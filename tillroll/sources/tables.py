@@ -75,32 +75,10 @@ class RawTables:
     promotions: DataFrame
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than cores.
-
-    A small file with a single row group is read by one task, which would
-    then parse and join every cart alone. Below the cluster's default
-    parallelism the rows are redistributed round-robin (deterministically,
-    so retried tasks see the same rows); a large input already has many
-    splits and is left untouched, so no extra shuffle happens at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except NotImplementedError:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def load_tables(spark: SparkSession, base_dir: str) -> RawTables:
-    """Bind all raw tables below ``base_dir``; only file listing happens now.
-
-    The basket scan is spread over the cluster's cores when it is small
-    (see :func:`spread_small_scan`).
-    """
+    """Bind all raw tables below ``base_dir``; only file listing happens now."""
     return RawTables(
-        baskets=spread_small_scan(read_table(spark, base_dir, "baskets")),
+        baskets=read_table(spark, base_dir, "baskets"),
         customers=read_table(spark, base_dir, "customers"),
         products=read_table(spark, base_dir, "products"),
         shops=read_table(spark, base_dir, "shops"),

@@ -94,7 +94,7 @@ def scan(queries: np.ndarray, candidates: np.ndarray, keep: int) -> list[np.ndar
             continue
         best = np.argpartition(near, looked - 1)[:looked]
         bound = np.partition(((candidates[best] - query) ** 2).sum(axis=1), keep - 1)[keep - 1] * 1.0001 + 1e-6
-        left, at = np.arange(len(near)), BLOCK
+        left, at = np.arange(len(near)), min(BLOCK, size)
         while True:
             slack = 1 + TOLERANCE * np.sqrt(2 / at * (1 - at / size))
             close = near <= bound * slack * at / size

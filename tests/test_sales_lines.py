@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import ts
@@ -127,19 +128,29 @@ def test_nest_then_explode_keeps_the_multiset(tables):
     assert [e.product_id for e in first.cart] == [None, "P001", "P001", "P002", "P003"]
 
 
-def test_huge_amounts_never_raise(spark, tables):
+def test_huge_and_tiny_amounts_count_in_totals(spark, tables):
     from tillroll.operators import reports
     from tillroll.operators import promotions as P
 
     # Made-up absurd amounts.
-    df = _lines(tables, [{"cart": [["P001", "9" * 30], ["P001", "1.00"]]}],
-                products=[("P001", "Books", "Novel", 1e30)])
-    for ansi in ("true", "false"):
-        spark.conf.set("spark.sql.ansi.enabled", ansi)
-        assert weekly_totals(df, ["customer_name"]).collect()[0].weekly_sales == 1.0
-        assert reports.shop_category_sales(df).count() == 1
-        lines = explode_cart(tables.baskets([{}]))
-        promos = tables.promotions([("PROMO1", "P001", dt.date(2024, 3, 1), dt.date(2024, 3, 9), 0.5)])
-        row = P.promo_price_lines(lines, tables.products([("P001", "Books", "Novel", 1e30)]), promos).collect()[0]
-        assert row.promotion_id == "PROMO1" and row.list_price == 5e29
-    spark.conf.set("spark.sql.ansi.enabled", "true")
+    cases = [
+        (["9" * 30, "1.00"], 1e30),
+        (["100000000000000000", "1.00"], 1e17),
+        (["60000000000000000", "60000000000000000"], 1.2e17),
+        (["0.004", "0.004", "0.004"], 0.012),
+        (["0.10", "0.20", "-0.30", "0.10"], 0.1),
+    ]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            for prices, total in cases:
+                df = _lines(tables, [{"cart": [["P001", price] for price in prices]}])
+                assert weekly_totals(df, ["customer_name"]).first().weekly_sales == pytest.approx(total, rel=1e-15)
+                assert reports.shop_category_sales(df).first().total_sales == pytest.approx(total, rel=1e-15)
+            lines = explode_cart(tables.baskets([{}]))
+            promos = tables.promotions([("PROMO1", "P001", dt.date(2024, 3, 1), dt.date(2024, 3, 9), 0.5)])
+            row = P.promo_price_lines(lines, tables.products([("P001", "Books", "Novel", 1e30)]), promos).first()
+            assert row.promotion_id == "PROMO1" and row.list_price == 5e29
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -14,7 +14,7 @@ from tillroll.functions.labels import (
     safe_divide,
     velocity_class,
 )
-from tillroll.functions.money import CENT_SCALE, money_sum, to_minor_units
+from tillroll.functions.money import CENT_SCALE, money_sum
 from tillroll.functions.parsing import (
     entry_price,
     entry_price_text,
@@ -40,7 +40,6 @@ __all__ = [
     "parse_sale_time",
     "promotion_order",
     "safe_divide",
-    "to_minor_units",
     "velocity_class",
     "week_start",
     "weekday_label",

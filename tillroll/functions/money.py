@@ -1,10 +1,11 @@
 """Exact money arithmetic.
 
 Prices are doubles in the fact, but they are decimal amounts in cents. A
-double sum depends on the order rows arrive in, so totals are accumulated as
-whole minor units in a 64-bit integer (exact, associative, and as cheap as a
-double sum) and divided by the unit once at the end. Results are therefore
-identical on any partitioning and match a decimal SUM.
+double sum depends on the order rows arrive in, so whole minor units are
+added up as decimals (exact and associative) and divided by the unit once at
+the end. Results for amounts in cents are therefore identical on any
+partitioning and match a decimal SUM. Whatever is no whole cent, or too large
+to count in cents, is added as a double beside them, so no amount is lost.
 """
 
 from __future__ import annotations
@@ -16,16 +17,13 @@ from pyspark.sql import functions as F
 CENT_SCALE = 2
 
 
-def to_minor_units(amount: Column | str, scale: int = CENT_SCALE) -> Column:
-    """Amount as a whole number of minor units (cents by default).
+def money_sum(amount: Column | str, scale: int = CENT_SCALE) -> Column:
+    """Sum of an amount column; NULLs ignored, NULL when all are NULL.
 
-    Amounts beyond the 64-bit range (about 9.2e16 currency units at cents)
-    become NULL instead of raising.
+    Sums of sums are exact too, so totals can be added up in steps.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.rint(amount * F.lit(10.0**scale)).try_cast("long")
-
-
-def money_sum(amount: Column | str, scale: int = CENT_SCALE) -> Column:
-    """Exact sum of an amount column; NULLs ignored, NULL when all are NULL."""
-    return F.sum(to_minor_units(amount, scale)) / F.lit(10.0**scale)
+    unit = F.lit(10.0**scale)
+    whole = F.when(amount.isNotNull(), F.coalesce(F.rint(amount * unit).try_cast("long"), F.lit(0)))
+    rest = amount - whole / unit
+    return F.sum(whole.cast("decimal(19,0)")).cast("double") / unit + F.sum(rest)

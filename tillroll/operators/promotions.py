@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import lift_ratio, money_sum, promotion_order, safe_divide, to_minor_units
+from tillroll.functions import lift_ratio, money_sum, promotion_order, safe_divide
 
 # Width of the join buckets, in days. Expected-price lookup relies on
 # one-day buckets (a promotion's activity within a day is then decided by
@@ -126,7 +126,7 @@ def promo_period_stats(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def sale_time_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact net sales in cents (``_minor``) per keys, product and sale time.
+    """Exact net sales (``price_paid``) per keys, product and sale time.
 
     Whether a line is promoted depends only on its product and sale time, so
     flagging these totals gives the same per-key stats as flagging every
@@ -134,16 +134,12 @@ def sale_time_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     of the same keys can be derived from the same totals.
     """
     cols = list(dict.fromkeys([*keys, "product_id", "date"]))
-    return sales.groupBy(*cols).agg(F.sum(to_minor_units("price_paid")).alias("_minor"))
+    return sales.groupBy(*cols).agg(money_sum("price_paid").alias("price_paid"))
 
 
 def promo_stats_from_totals(totals: DataFrame, promotions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`promo_period_stats` computed from :func:`sale_time_totals`."""
-    flagged = flag_promotions(totals, promotions)
-    return flagged.groupBy(*keys, "is_promo").agg(
-        (F.sum("_minor") / F.lit(100.0)).alias("total_sales"),
-        F.count_distinct("date").alias("days_active"),
-    )
+    return promo_period_stats(flag_promotions(totals, promotions), keys)
 
 
 def promotion_lift(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -373,3 +369,43 @@ def promotion_problems(promotions: DataFrame, products: DataFrame) -> DataFrame:
         joined.select("promotion_id", "product_id", F.array_sort(reasons).alias("reasons"))
         .where(F.size("reasons") > 0)
     )
+
+
+def period_effect(lines: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Daily sales of a product during each promotion and as long before it.
+
+    Lines are added up per product and day first. A promotion ends at 00:00
+    on its end date, so of that day only sales at midnight count.
+    """
+    days = F.date_diff("end_date", "start_date")
+    periods = (
+        promotions.filter(days > 0)
+        .select("promotion_id", "product_id", "start_date", "end_date", days.alias("days"))
+        .distinct()
+    )
+    day = F.to_date("date")
+    at_midnight = F.col("date") == day.cast("timestamp_ntz")
+    daily = (
+        lines.filter(F.col("date").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy(F.col("product_id").alias("_product"), day.alias("_day"))
+        .agg(money_sum("price_paid").alias("_all"), money_sum(F.when(at_midnight, F.col("price_paid"))).alias("_midnight"))
+    )
+    near = (
+        (F.col("product_id") == F.col("_product"))
+        & (F.date_diff("start_date", "_day") <= F.col("days"))
+        & (F.col("_day") <= F.col("end_date"))
+    )
+    before = F.when(F.col("_day") < F.col("start_date"), F.col("_all"))
+    during = F.when(F.col("_day") == F.col("end_date"), F.col("_midnight")).when(
+        F.col("_day") >= F.col("start_date"), F.col("_all")
+    )
+    sums = (
+        periods.join(daily, near, "left")
+        .groupBy("promotion_id", "product_id", "days")
+        .agg(
+            (F.coalesce(money_sum(before), F.lit(0.0)) / F.col("days")).alias("daily_before"),
+            (F.coalesce(money_sum(during), F.lit(0.0)) / F.col("days")).alias("daily_during"),
+        )
+    )
+    change = F.col("daily_during") - F.col("daily_before")
+    return sums.withColumn("lift", safe_divide(change, F.col("daily_before")))

@@ -7,51 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import CENT_SCALE, safe_divide, to_minor_units, week_start
+from tillroll.functions import CENT_SCALE, money_sum, safe_divide, week_start
 
 
-def weekly_minor_totals(
+def weekly_totals(
     sales: DataFrame,
     keys: Sequence[str],
     metric: str = "price_paid",
+    out: str = "weekly_sales",
     scale: int = CENT_SCALE,
-    minor: str | None = None,
 ) -> DataFrame:
-    """Per key and sale week, the metric's exact total in minor units.
+    """Net total per key and week: returns subtract, NULL when all are NULL.
 
     Lines without a sale time are left out. Keys group exactly as stored,
     NULLs together. The aggregation is partial (map-side) before the shuffle,
     so a key holding a large share of the lines costs one row per task.
-    ``minor`` names a column that already holds minor-unit subtotals (rows
-    pre-aggregated per sale time); it is summed instead of ``metric``.
     """
-    amount = F.col(minor) if minor else to_minor_units(metric, scale)
     return (
         sales.where(F.col("date").isNotNull())
         .groupBy(*keys, week_start("date").alias("week_start"))
-        .agg(F.sum(amount).alias("_minor"))
+        .agg(money_sum(metric, scale).alias(out))
     )
 
 
-def weekly_totals(
-    sales: DataFrame,
-    keys: Sequence[str],
-    metric: str = "price_paid",
-    out: str = "weekly_sales",
-    scale: int = CENT_SCALE,
-) -> DataFrame:
-    """Net total per key and week: returns subtract, NULL when all are NULL."""
-    minor = weekly_minor_totals(sales, keys, metric, scale)
-    return minor.select(*keys, "week_start", (F.col("_minor") / F.lit(10.0**scale)).alias(out))
-
-
 def average_weekly(
     sales: DataFrame,
     keys: Sequence[str],
     metric: str = "price_paid",
     out: str = "avg_weekly_sales",
     scale: int = CENT_SCALE,
-    minor: str | None = None,
 ) -> DataFrame:
     """Mean weekly total per key over the weeks in which it sold.
 
@@ -59,6 +43,5 @@ def average_weekly(
     weeks whose total is NULL are skipped. The mean is computed from exact
     weekly totals, so it does not depend on partitioning.
     """
-    weekly = weekly_minor_totals(sales, keys, metric, scale, minor)
-    total = F.sum("_minor") / F.lit(10.0**scale)
-    return weekly.groupBy(*keys).agg(safe_divide(total, F.count("_minor")).alias(out))
+    weekly = weekly_totals(sales, keys, metric, "_total", scale)
+    return weekly.groupBy(*keys).agg(safe_divide(money_sum("_total", scale), F.count("_total")).alias(out))

@@ -13,6 +13,7 @@ from tillroll.operators import ranking, weekly
 from tillroll.operators.cart import explode_cart
 from tillroll.plans import reports
 from tillroll.plans.common import MONEY_SUM_SQL, SALES_LINES_SQL, load_sales
+from tillroll.plans.ingest import EXPLODE_CART_SQL
 from tillroll.sources import load_tables, read_table, stage_table
 
 # --- flagging and period stats ------------------------------------------------
@@ -161,7 +162,7 @@ def lift_by_class(sales: DataFrame, promotions: DataFrame, keys: list[str]) -> D
     """
     totals = stage_table(P.sale_time_totals(sales, keys), "sale_time_totals")
     lift = lift_from_totals(totals, promotions, keys)
-    classes = reports.classify_exact(weekly.average_weekly(totals, keys, minor="_minor"))
+    classes = reports.classify_exact(weekly.average_weekly(totals, keys))
     return P.mean_lift_by_class(P.attach_class(lift, classes, keys[0]))
 
 
@@ -310,3 +311,29 @@ def invalid_promotions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Promotion rows that cannot price or flag sales correctly, with reasons."""
     t = load_tables(spark, base_dir)
     return P.promotion_problems(t.promotions, t.products)
+
+
+# --- before and during a promotion ----------------------------------------------
+
+PROMOTION_EFFECT_BY_PERIOD_SQL = f"""
+WITH lines AS ({EXPLODE_CART_SQL}),
+periods AS (
+  SELECT DISTINCT promotion_id, product_id, start_date, end_date, CAST(end_date - start_date AS INTEGER) AS days
+  FROM promotions WHERE end_date > start_date),
+sums AS (
+  SELECT p.promotion_id, p.product_id, p.days,
+    COALESCE(CAST(SUM(CAST(l.price_paid AS DECIMAL(18,2))) FILTER (l.date < p.start_date) AS DOUBLE), 0) / p.days AS before,
+    COALESCE(CAST(SUM(CAST(l.price_paid AS DECIMAL(18,2))) FILTER (l.date >= p.start_date) AS DOUBLE), 0) / p.days AS during
+  FROM periods p LEFT JOIN lines l
+    ON l.product_id = p.product_id AND l.date >= p.start_date - p.days AND l.date <= p.end_date
+  GROUP BY p.promotion_id, p.product_id, p.days)
+SELECT promotion_id, product_id, days, before AS daily_before, during AS daily_during,
+       CASE WHEN before <> 0 THEN (during - before) / before END AS lift
+FROM sums
+"""
+
+
+def promotion_effect_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily sales during each promotion against the equally long period before it."""
+    lines = explode_cart(read_table(spark, base_dir, "baskets"))
+    return P.period_effect(lines, read_table(spark, base_dir, "promotions"))

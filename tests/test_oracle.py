@@ -8,18 +8,18 @@ import os
 import duckdb
 import pytest
 
-from tillroll.plans import ingest, promotions, quality, reports
+from tillroll.plans import customers, ingest, promotions, quality, reports
 
 TABLES = ["baskets", "customers", "products", "shops", "promotions"]
 HELPERS = {"FLAGGED_SQL", "SALES_LINES_SQL", "MONEY_SUM_SQL", "WEEK_START_SQL"}
 
 
 def _pairs():
-    for mod in (ingest, promotions, quality, reports):
+    for mod in (customers, ingest, promotions, quality, reports):
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and not attr.startswith("_") and attr not in HELPERS:
                 fn = getattr(mod, attr[:-4].lower(), None)
-                if fn is not None:
+                if fn is not None and fn.__module__ == mod.__name__:
                     yield pytest.param(fn, getattr(mod, attr), id=attr[:-4].lower())
 
 

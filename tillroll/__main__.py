@@ -18,7 +18,7 @@ import argparse
 import os
 import sys
 
-from tillroll.plans import ingest, promotions, quality, reports, suite
+from tillroll.plans import customers, ingest, promotions, quality, reports, suite
 from tillroll.session import LARGE_INPUT_SETTINGS, build_session
 from tillroll.streaming import sales_stream
 
@@ -26,7 +26,7 @@ from tillroll.streaming import sales_stream
 _NOT_JOBS = {"sales_line_stream"}
 
 JOBS = {}
-for _module in (ingest, promotions, quality, reports, suite, sales_stream):
+for _module in (customers, ingest, promotions, quality, reports, suite, sales_stream):
     for _name in dir(_module):
         _fn = getattr(_module, _name)
         code = getattr(_fn, "__code__", None)

@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 
 #: White space and some letters as the tokenizer's own splitting has them.
@@ -54,9 +55,9 @@ class Encoder:
         if len(self._kept) > KEPT_CHUNKS:
             self._kept.clear()
         kept = self._kept
-        new = list({c for chunks in chunked for c in chunks if c not in kept})
-        for chunk, coded in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            kept[chunk] = b"".join(i.to_bytes(4, "little") for i in coded.ids)
+        new = list(set().union(*chunked).difference(kept))
+        for chunk, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            kept[chunk] = np.array(coded.ids, "<u4").tobytes()
         return [b"".join(map(kept.__getitem__, chunks)) for chunks in chunked]
 
 

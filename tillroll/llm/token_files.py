@@ -123,7 +123,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
             for file in batch.to_pylist():
                 yield from _documents(store, file["path"], file["start"])
 
-    return located.repartition("path").mapInArrow(
+    # A stated number keeps adaptive execution from reading all files in one task.
+    return located.repartition(max(files.count(), 1), "path").mapInArrow(
         read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
     )
 

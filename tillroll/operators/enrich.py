@@ -47,6 +47,14 @@ def enrich_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     return joined.drop("_product_key")
 
 
+def unnamed_lines(baskets: DataFrame, customers: DataFrame, shops: DataFrame) -> DataFrame:
+    """The sales lines without the columns of ``products``."""
+    headers = parse_headers(non_empty_carts(baskets))
+    enriched = enrich_headers(headers, customers, shops)
+    keep = ["transaction_id", "date", "shop_id", "shop_name", "purchaser_id", "customer_name"]
+    return explode_entries(enriched, keep)
+
+
 def sales_lines(
     baskets: DataFrame,
     customers: DataFrame,
@@ -59,8 +67,4 @@ def sales_lines(
     purchaser_id, customer_name, product_id, product_name, category,
     price_paid. Text is kept exactly as stored.
     """
-    headers = parse_headers(non_empty_carts(baskets))
-    enriched = enrich_headers(headers, customers, shops)
-    keep = ["transaction_id", "date", "shop_id", "shop_name", "purchaser_id", "customer_name"]
-    lines = explode_entries(enriched, keep)
-    return enrich_lines(lines, products).select(*SALES_COLUMNS)
+    return enrich_lines(unnamed_lines(baskets, customers, shops), products).select(*SALES_COLUMNS)

@@ -43,5 +43,15 @@ def average_weekly(
     weeks whose total is NULL are skipped. The mean is computed from exact
     weekly totals, so it does not depend on partitioning.
     """
-    weekly = weekly_totals(sales, keys, metric, "_total", scale)
-    return weekly.groupBy(*keys).agg(safe_divide(money_sum("_total", scale), F.count("_total")).alias(out))
+    return average_of_weeks(weekly_totals(sales, keys, metric, "_total", scale), keys, "_total", out, scale)
+
+
+def average_of_weeks(
+    weekly: DataFrame,
+    keys: Sequence[str],
+    total: str = "weekly_sales",
+    out: str = "avg_weekly_sales",
+    scale: int = CENT_SCALE,
+) -> DataFrame:
+    """Mean of the weekly totals per key; NULL totals are skipped."""
+    return weekly.groupBy(*keys).agg(safe_divide(money_sum(total, scale), F.count(total)).alias(out))

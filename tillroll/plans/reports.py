@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import money_sum
 from tillroll.operators import quantiles, ranking, reports, velocity, weekly
+from tillroll.operators.enrich import enrich_lines, unnamed_lines
 from tillroll.plans.common import MONEY_SUM_SQL, SALES_LINES_SQL, WEEK_START_SQL, load_sales
-from tillroll.sources import read_table
+from tillroll.sources import load_tables, read_table
 from tillroll.sources.sinks import stage_table
 
 PRODUCT_KEYS = ["product_id", "product_name"]
@@ -115,9 +117,21 @@ WEEKLY_PRODUCT_SALES_SQL = _weekly_sql("product_id, product_name")
 WEEKLY_SHOP_SALES_SQL = _weekly_sql("shop_id, shop_name")
 
 
+def weekly_named_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Weekly net sales per product, from lines without product names.
+
+    Lines are added up by product id before they meet ``products``, so a best
+    seller reaches the join as one row per week. An id listed k times counts
+    its sales k times, as in the fact.
+    """
+    totals = enrich_lines(weekly.weekly_totals(lines, ["product_id"]), products)
+    return totals.groupBy(*PRODUCT_KEYS, "week_start").agg(money_sum("weekly_sales").alias("weekly_sales"))
+
+
 def weekly_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net sales of each product in each sale week."""
-    return weekly.weekly_totals(load_sales(spark, base_dir), PRODUCT_KEYS)
+    t = load_tables(spark, base_dir)
+    return weekly_named_products(unnamed_lines(t.baskets, t.customers, t.shops), t.products)
 
 
 def weekly_shop_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -208,7 +222,7 @@ def shop_averages(sales: DataFrame) -> DataFrame:
 
 def avg_weekly_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average weekly net sales of each product over the weeks it sold."""
-    return product_averages(load_sales(spark, base_dir))
+    return weekly.average_of_weeks(weekly_product_sales(spark, base_dir), PRODUCT_KEYS)
 
 
 def avg_weekly_shop_sales(spark: SparkSession, base_dir: str) -> DataFrame:

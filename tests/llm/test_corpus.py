@@ -70,6 +70,12 @@ def test_near_duplicates_link_copies_and_spare_others(spark, random_words):
     assert near_duplicates.find_classes(docs(spark, [text]).limit(0)).count() == 0
 
 
+def test_documents_that_share_a_long_passage_are_no_copies(spark, random_words):
+    passage = random_words(300)
+    texts = [f"{passage} {random_words(50)}" for _ in range(12)]  # a likeness of 0.75 to each other
+    assert near_duplicates.find_classes(docs(spark, texts)).count() == 0
+
+
 def test_signature_estimates_likeness():
     rng = np.random.default_rng(8)
     a = rng.integers(-2**62, 2**62, 600)

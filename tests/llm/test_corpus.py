@@ -29,7 +29,7 @@ def docs(spark, texts, source="a"):
 def test_encoder_equals_the_tokenizer():
     from tokenizers import Tokenizer
 
-    texts = ["", " ", "a  b\n\n c", "it's 2²x\x1cy z  ", "word.Next,wörd|x\n", "日本 ñandú'll\t\t!", "don't\r\n  go"]
+    texts = ["", " ", "a  b\n\n c", "it's 2²x\x1cy z  ", "word.Next,wörd|x\n", "日本 ñandú'll\t\t!", "don't\r\n  go", "x <|endoftext|> y", "a<|endoftext|>"]
     plain = Tokenizer.from_file(default_tokenizer())
     expected = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert Encoder(default_tokenizer()).encode(texts) == expected

@@ -3,7 +3,8 @@
 A byte-level BPE tokenizer splits a text into short pieces first and encodes
 each on its own, so a piece always gets the same ids. The same words return
 over and over in a corpus; their ids are kept and only new pieces go through
-the tokenizer.
+the tokenizer. Texts that spell out an added token, such as an end mark, go
+through it whole, as it looks for these before it splits.
 """
 
 from __future__ import annotations
@@ -45,13 +46,13 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._kept: dict[str, bytes] = {}
         self.vocabulary = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as bytes, four per token, without special tokens."""
-        chunked = [CHUNKS.findall(t) for t in texts]
+        """Ids of each text as bytes, four per token, with no special tokens added."""
+        chunked = [[t] if any(a in t for a in self._added) else CHUNKS.findall(t) for t in texts]
         if len(self._kept) > KEPT_CHUNKS:
             self._kept.clear()
         kept = self._kept

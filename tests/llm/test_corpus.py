@@ -138,6 +138,26 @@ def test_classifier_learns_held_out_grades():
     assert ((model.above(rows[600:])[:, -1] >= 0.5) == (grades[600:] == 2)).mean() > 0.95
 
 
+def test_share_of_different_words_does_not_fall_with_length(spark):
+    rng = np.random.default_rng(5)
+    prose = lambda n: " ".join(f"w{i}" for i in rng.zipf(1.3, n) % 5000)
+    texts = [prose(n) for n in (400, 20_000)] + ["buy now " * 200]
+    table = docs(spark, texts).select(quality.different_share(F.split("text", " ")).alias("share"))
+    usual, long, junk = (r.share for r in table.collect())
+    assert abs(usual - long) < 0.05 and junk < 0.1
+
+
+def test_very_long_clean_document_is_kept(spark):
+    rng = np.random.default_rng(5)
+    prose = lambda n: " ".join(f"{i}w" for i in rng.integers(0, 60, n))
+    junk = lambda n: " ".join(f"{i}w" for i in rng.choice(rng.integers(0, 60, 12), n))
+    texts = [prose(200) for _ in range(60)] + [junk(200) for _ in range(60)] + [prose(20_000)]
+    table = docs(spark, texts)
+    labels = spark.createDataFrame([(i, int(i < 60), 0) for i in range(120)], "doc_id bigint, quality int, toxic int")
+    graded = quality.grade_documents(table, quality.train(table, labels)).filter("doc_id = 120").first()
+    assert graded.clean_probability >= quality.MIN_CLEAN_PROBABILITY
+
+
 def test_fingerprints_estimate_and_merge(spark, random_words):
     a, b = random_words(60), random_words(60)
     table = spark.createDataFrame([(1, a, a, b), (2, None, "", b)], "doc_id bigint, text string, edited string, next_text string")

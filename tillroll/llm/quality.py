@@ -21,16 +21,32 @@ FEATURE_BITS = 18
 #: At most this many labelled documents are used to fit, chosen by a hash.
 TRAINING_ROWS = 8_000
 
+#: The share of different words is taken in windows of so many words.
+WINDOW_WORDS = 100
+
 #: Documents are kept at this probability of the top grade.
 MIN_CLEAN_PROBABILITY = 0.5
 
 
+def different_share(words: Column) -> Column:
+    """Mean share of different words over all windows of a text.
+
+    Over a whole text this share falls with its length, in any prose. The
+    last window ends with the text, so all are full in a text that fills one.
+    """
+    last = F.greatest(F.size(words) - WINDOW_WORDS, F.lit(0))
+    starts = F.sequence(F.lit(0), F.ceil(F.size(words) / WINDOW_WORDS).cast("int") - 1)
+    windows = F.transform(starts, lambda i: F.slice(words, F.least(i * WINDOW_WORDS, last) + 1, WINDOW_WORDS))
+    different = F.aggregate(windows, F.lit(0), lambda n, w: n + F.size(F.array_distinct(w)))
+    return different / (F.size(starts) * F.least(F.size(words), F.lit(WINDOW_WORDS)))
+
+
 def add_features(docs: DataFrame) -> DataFrame:
     """Add ``features``: the distinct hashed features of the whole text.
 
     Each word gives its first four and six characters in lower case and its
     last two. Two more features tell, in tenths, which share of the words
-    repeats the word before and which share is different words.
+    repeats the word before and which share is different words nearby.
     """
     words = F.split(F.coalesce(F.col("text"), F.lit("")), r"\s+")
     bucket = lambda kind, value: F.shiftrightunsigned(F.hash(F.lit(kind), value), 32 - FEATURE_BITS)
@@ -40,8 +56,8 @@ def add_features(docs: DataFrame) -> DataFrame:
     tails = F.transform(word, lambda w: bucket("tail", F.substring(w, -2, 2)))
     pairs = F.zip_with(word, F.slice(word, 2, F.size(word)), lambda a, b: (a == b).cast("int"))
     again = F.size(F.filter(pairs, lambda same: same == 1))
-    tenths = lambda count: F.floor(10 * count / F.size(word)).cast("string")
-    shares = F.array(bucket("again", tenths(again)), bucket("different", tenths(F.size(F.array_distinct(word)))))
+    tenths = lambda share: F.floor(10 * share).cast("string")
+    shares = F.array(bucket("again", tenths(again / F.size(word))), bucket("different", tenths(different_share(word))))
     return (
         docs.withColumn("_words", words)
         .withColumn("features", F.array_distinct(F.concat(stems, heads, tails, shares)))

@@ -62,6 +62,17 @@ def test_base_spans_and_learned_identifiers(spark):
     assert rows[28].spans == [] and [s.start for s in rows[29].base] == [10]
 
 
+def test_identifiers_that_start_with_digits_are_learned(spark):
+    # Made-up contact data.
+    known = [f"write to member {n}{n}@mail.example.com today" for n in "abcdefghijklmnopqrstuvwxyz"]
+    values = ["555-123-4567", "078-05-1120", "4711081512", "12AB3456"]
+    texts = [*known, *[f"write to member {v} today" for v in values], *[f"{a}room has 12 {a}seats" for a in "abcdefghijklmnopqrstuvwxyz"]]
+    rows = private_data.find_private_data(docs(spark, [*texts, "write to member 12 today"])).orderBy("doc_id").collect()
+    for row, value in zip(rows[26:30], values):
+        assert [(s.start, s.end) for s in row.spans] == [(16, 16 + len(value))]
+    assert all(r.spans == [] for r in rows[30:])  # a common number
+
+
 def test_near_duplicates_link_copies_and_spare_others(spark, random_words):
     text = random_words(300)
     texts = [text, text + " tail", text, random_words(300), random_words(300), None, ""]

@@ -23,8 +23,8 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: A token with a digit or an @ that none of the patterns above takes first.
-OTHER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: A token with a digit or an @, without the punctuation that follows it.
+OTHER = r"(?<!\S)[^\s0-9@]*+[0-9@](?:\S*[\p{L}\p{N}])?+"
 
 #: How many characters around a span are searched for its context words.
 CONTEXT_CHARS = 48
@@ -35,6 +35,10 @@ PASSES = 3
 MIN_SUPPORT = 3
 MIN_CONFIDENCE = 0.9
 
+#: Least mean confidence over all contexts of a value, so that common numbers
+#: don't gather it from a few of very many places.
+MIN_MEAN = 0.1
+
 SPAN = "array<struct<start:bigint,end:bigint,value:string,left:string,right:string>>"
 
 
@@ -126,13 +130,20 @@ def _count(spans: str, kind: str) -> Column:
 
 
 def find_by_form(docs: DataFrame) -> DataFrame:
-    """Add an array of spans per kind, and ``other`` with the candidates."""
+    """Add an array of spans per kind, and ``other`` with the candidates.
+
+    Candidates are all tokens with a digit or an ``@``, and groups of tokens
+    that match a kind but fail its check, where no span of any kind overlaps.
+    """
+    docs = add_spans(docs, OTHER, "other")
     for kind, (pattern, valid) in KINDS.items():
         docs = add_spans(docs, pattern, kind)
+        docs = docs.withColumn("other", F.concat("other", _keep(kind, lambda v: v.contains(" ") & ~valid(v))))
         docs = docs.withColumn(kind, _keep(kind, valid))
-    anything = "|".join([EMAIL, PHONE, IP, CARD]) + f"|({OTHER})"
-    docs = add_spans(docs, anything, "other", group=1)
-    return docs.withColumn("other", F.filter("other", lambda s: s["value"] != ""))
+    free = lambda s: reduce(
+        Column.__and__, [~F.exists(kind, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) for kind in KINDS]
+    )
+    return docs.withColumn("other", F.filter("other", free))
 
 
 def _contexts(kind: Column, span: Column) -> Column:
@@ -160,6 +171,7 @@ def learn_identifiers(found: DataFrame) -> DataFrame:
         mentions.select("kind", "s.value", F.explode(_contexts(F.col("kind"), F.col("s"))).alias("context")).distinct(),
         "contexts",
     )
+    places = edges.filter(F.col("kind").isNull()).groupBy("value").agg(F.count("*").alias("places"))
     learned = None
     for _ in range(PASSES):
         known = edges
@@ -182,8 +194,10 @@ def learn_identifiers(found: DataFrame) -> DataFrame:
             .select("value", "context")
             .join(contexts, "context")
             .groupBy("value", "kind")
-            .agg((1 - doubt).alias("confidence"))
+            .agg((1 - doubt).alias("confidence"), F.sum("confidence").alias("total"))
             .filter(F.col("confidence") >= MIN_CONFIDENCE)
+            .join(places, "value")
+            .filter(F.col("total") >= MIN_MEAN * F.col("places"))
             .groupBy("value")
             .agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind")),
             "identifiers",

@@ -14,15 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SUBWORD_BYTES = (2, 3, 4)
 HASH_BITS, DIMENSIONS = 16, 16
 
-#: Texts to learn from, at most, as many of each language as there are, and
-#: characters taken of each, from a place that its hash picks.
+#: Texts to learn from, at most, and characters taken of each, from a place
+#: that its hash picks. Only so many languages are learned, the most common.
 TRAINING_TEXTS, TRAINING_CHARACTERS = 8_000, 2_000
+MOST_LANGUAGES = 400
 
 #: Share of accepted answers that shall be right.
 ACCEPTED_RIGHT = 0.99
@@ -136,25 +137,39 @@ def calibrate(model: LanguageModel, texts: list[str], target: np.ndarray) -> Lan
     return LanguageModel(model.languages, model.embeddings, model.weights, model.bias, float(temperature), float(accept_from))
 
 
+def sampling_rates(counts: dict[str, int], total: int) -> dict[str, float]:
+    """Share of each language's rows to take, so that about ``total`` are taken.
+
+    All languages give equally many rows, but those that have fewer give all.
+    """
+    left, rates = total, {}
+    for done, (lang, count) in enumerate(sorted(counts.items(), key=lambda item: item[1])):
+        taken = min(count, left / (len(counts) - done))
+        left, rates[lang] = left - taken, taken / count
+    return rates
+
+
 def train(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit on at most ``max_texts`` rows with a ``text`` and a ``lang``.
 
-    Languages take turns, so a rare one is learned beside a common one. Rows
-    with a NULL in either column or without a letter teach nothing.
+    A rare language is learned beside a common one, and copies of a text count
+    once. Rows with a NULL in either column or without a letter teach nothing.
     """
-    mixed = F.xxhash64("text")
-    turn = Window.partitionBy("lang").orderBy("_hash")
+    labelled = labelled.filter(F.col("lang").isNotNull())
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    rates = sampling_rates({r["lang"]: r["count"] for r in counts.collect()}, max_texts)
+    if not rates:
+        return fit([], [])
+    rate = F.element_at(F.create_map(*[F.lit(x) for pair in rates.items() for x in pair]), F.col("lang"))
     longest = F.greatest(F.length("text") - TRAINING_CHARACTERS, F.lit(0)) + 1
-    stretch = F.substring("text", F.pmod(F.col("_hash"), longest).cast("int") + 1, F.lit(TRAINING_CHARACTERS))
+    stretch = F.substring("text", F.pmod(F.col("hash"), longest).cast("int") + 1, F.lit(TRAINING_CHARACTERS))
     rows = (
-        labelled.filter(F.col("lang").isNotNull() & has_letter("text"))
-        .select("text", "lang", mixed.alias("_hash"))
-        .select(stretch.alias("text"), "lang", "_hash")
-        .withColumn("_turn", F.row_number().over(turn))
-        .filter(F.col("_turn") <= max_texts)
-        .orderBy("_turn", "_hash", "lang")
+        labelled.withColumn("hash", F.xxhash64("text"))
+        .filter((F.shiftrightunsigned("hash", 11) / float(1 << 53) < rate) & has_letter("text"))
+        .select("hash", "lang", stretch.alias("text"))
+        .distinct()
+        .orderBy("hash", "lang")
         .limit(max_texts)
-        .select("text", "lang")
         .toPandas()
     )
     return fit(rows["text"].tolist(), rows["lang"].tolist())

@@ -51,3 +51,14 @@ def test_job_matches_sql(spark, data_root, scratch, fn, sql):
             args += (os.path.join(scratch, os.path.basename(folder)),)
         got = collections.Counter(_norm(tuple(r)) for r in fn(*args).collect())
         assert got == expected, (folder, list((got - expected).items())[:2], list((expected - got).items())[:2])
+
+
+def test_class_comparison_matches_sql(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    found = promotions.promotion_impact_significance(spark, folder).drop("p_value").collect()
+    expected = [con.execute(sql).fetchone() for sql in (promotions.PRODUCT_CLASS_COMPARISON_SQL, promotions.SHOP_CLASS_COMPARISON_SQL)]
+    assert [r[:3] for r in map(tuple, found)] == [r[:3] for r in expected]
+    assert [list(r)[3:] for r in found] == [pytest.approx(r[3:]) for r in expected]

@@ -1,10 +1,12 @@
 """Promotion flagging, lift, expected prices and checks on hand-built rows."""
 
 import datetime as dt
+import math
 
 import pytest
 
 from tests.conftest import ts
+from tillroll.functions import two_sided_p_value
 from tillroll.operators import promotions as P
 
 D = dt.date
@@ -173,22 +175,59 @@ def test_price_deviations_flag_only_out_of_band_lines(tables):
     assert got == {"T3": (90.0, "PROMO1", 0.1111), "T4": (100.0, None, -0.2)}
 
 
-def test_lift_from_sale_time_totals_equals_line_level(tables):
-    from tillroll.plans.promotions import lift_from_totals
-
-    d1, d2 = ts("2024-03-02 10:00:00"), ts("2024-03-09 10:00:00")
+def test_sales_summary_equals_line_level(tables):
+    d1, d2, midnight = ts("2024-03-02 10:00:00"), ts("2024-03-09 10:00:00"), ts("2024-03-05 00:00:00")
     rows = []
-    for i, (d, p) in enumerate([(d1, 10.0), (d1, 5.0), (d2, 7.5), (d2, None), (None, 3.0), (d1, -2.0)]):
+    for i, (d, p) in enumerate([(d1, 0.1), (d1, 5.0), (d2, 7.5), (d2, None), (None, 3.0), (d1, -2.0), (midnight, 1.0)]):
         rows.append({"transaction_id": f"T{i}", "product_id": "P1", "product_name": "a", "date": d, "price_paid": p})
-    rows.append({"transaction_id": "T9", "product_id": "P2", "product_name": None, "date": d1, "price_paid": 4.0})
+    rows.append({"transaction_id": "T7", "product_id": "P2", "product_name": None, "date": d1, "price_paid": 4.0})
+    rows.append({"transaction_id": "T8", "product_id": "P2", "product_name": None, "date": d2, "price_paid": 4.0})
+    rows.append({"transaction_id": "T9", "product_id": None, "product_name": None, "date": d2, "price_paid": 9.0})
+    rows.append({"transaction_id": "T10", "product_id": "P3", "product_name": "only promoted", "date": d2, "price_paid": 9.0})
     sales = tables.sales(rows)
     promos = tables.promotions([_promo("PROMO1", "P1", D(2024, 3, 1), D(2024, 3, 5)),
                                 _promo("PROMO2", "P1", D(2024, 3, 2), D(2024, 3, 3)),
-                                _promo("PROMO3", "P2", D(2024, 3, 9), D(2024, 3, 12))])
-    keys = ["product_id", "product_name"]
-    line_level = P.promotion_lift(P.promo_period_stats(P.flag_promotions(sales, promos), keys), keys)
-    via_totals = lift_from_totals(P.sale_time_totals(sales, keys), promos, keys)
-    assert sorted(map(tuple, line_level.collect()), key=str) == sorted(map(tuple, via_totals.collect()), key=str)
+                                _promo("PROMO2", "P1", D(2024, 3, 2), D(2024, 3, 3)),
+                                _promo("PROMO3", "P2", D(2024, 3, 9), D(2024, 3, 12)),
+                                _promo("PROMO4", "P3", D(2024, 3, 9), D(2024, 3, 12))])
+    for keys in (["product_id", "product_name"], ["category"]):
+        line_level = P.promotion_lift(P.promo_period_stats(P.flag_promotions(sales, promos), keys), keys)
+        summary = P.sales_summary(sales, promos, keys)
+        expected = {tuple(r[k] for k in keys): r.lift for r in line_level.collect()}
+        assert {tuple(r[k] for k in keys): r.lift for r in P.lift_of_summary(summary, keys).collect()} == expected
+    row = P.sales_summary(sales, promos, ["product_id"]).where("product_id = 'P1'").first()
+    assert (row.reg_sales, row.reg_days, row.promo_sales, row.promo_days) == (10.5, 1, 10.3, 2)
+    assert (row.week_sales, row.weeks) == (11.6, 2)
+
+
+def test_class_comparison_is_welchs_t_test(spark):
+    pairs = [("Fast", v) for v in (0.1, 0.4, 0.3, None)] + [("Slow", v) for v in (0.9, 0.5, 1.1, 0.8)] + [("Medium", 7.0)]
+    row = P.compare_classes(spark.createDataFrame(pairs, "classification string, lift double"), "product").first()
+    # Worked by hand: variances 0.07/3 and 0.1875/3 over 3 and 4 lifts.
+    spread = 0.07 / 3 / 3 + 0.1875 / 3 / 4
+    assert (row.fast_count, row.slow_count) == (3, 4)
+    assert row.t_value == pytest.approx((0.8 / 3 - 0.825) / spread**0.5)
+    assert row.degrees_of_freedom == pytest.approx(spread**2 / ((0.07 / 9) ** 2 / 2 + (0.1875 / 12) ** 2 / 3))
+    assert row.p_value == pytest.approx(0.0150, abs=0.0005)
+
+
+@pytest.mark.parametrize("pairs", [[], [("Fast", 1.0), ("Slow", 1.0), ("Slow", 2.0)], [("Fast", 1.0), ("Slow", 2.0)] * 3])
+def test_class_comparison_without_enough_lifts(spark, pairs):
+    row = P.compare_classes(spark.createDataFrame(pairs, "classification string, lift double"), "shop").first()
+    assert row.entity == "shop" and (row.t_value, row.degrees_of_freedom, row.p_value) == (None, None, None)
+
+
+def test_p_values_of_known_distributions(spark):
+    # Closed forms exist for 1, 2 and 4 degrees of freedom; with very many the distribution is normal.
+    known = {
+        1.0: lambda t: 1 - 2 / math.pi * math.atan(t),
+        2.0: lambda t: 1 - t / math.sqrt(2 + t * t),
+        4.0: lambda t: 1 - (lambda c: 1.5 * c - 0.5 * c**3)(t / math.sqrt(4 + t * t)),
+        1e7: lambda t: math.erfc(t / math.sqrt(2)),
+    }
+    cases = [(sign * t, v, p(t)) for v, p in known.items() for t in (0.0, 0.3, 1.7, 4.0, 60.0) for sign in (1, -1)]
+    table = spark.createDataFrame(cases, "t double, v double, p double").select("p", two_sided_p_value("t", "v").alias("found"))
+    assert all(abs(r.p - r.found) < 1e-6 for r in table.collect())
 
 
 def test_first_active_promotion_matches_brute_force(tables):

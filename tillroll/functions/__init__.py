@@ -23,6 +23,7 @@ from tillroll.functions.parsing import (
     parse_price,
     parse_sale_time,
 )
+from tillroll.functions.statistics import two_sided_p_value
 
 __all__ = [
     "CENT_SCALE",
@@ -40,6 +41,7 @@ __all__ = [
     "parse_sale_time",
     "promotion_order",
     "safe_divide",
+    "two_sided_p_value",
     "velocity_class",
     "week_start",
     "weekday_label",

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 CENT_SCALE = 2
 
 
-def money_sum(amount: Column | str, scale: int = CENT_SCALE) -> Column:
+def money_sum(amount: Column | str, scale: int = CENT_SCALE, times: Column | int = 1) -> Column:
     """Sum of an amount column; NULLs ignored, NULL when all are NULL.
 
-    Sums of sums are exact too, so totals can be added up in steps.
+    Sums of sums are exact too, so totals can be added up in steps. Each
+    amount counts ``times`` times, a whole number.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
     unit = F.lit(10.0**scale)
     whole = F.when(amount.isNotNull(), F.coalesce(F.rint(amount * unit).try_cast("long"), F.lit(0)))
     rest = amount - whole / unit
-    return F.sum(whole.cast("decimal(19,0)")).cast("double") / unit + F.sum(rest)
+    times = F.lit(times) if isinstance(times, int) else times
+    return F.sum(whole.cast("decimal(19,0)") * times.cast("decimal(10,0)")).cast("double") / unit + F.sum(rest * times)

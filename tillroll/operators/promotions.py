@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import lift_ratio, money_sum, promotion_order, safe_divide
+from tillroll.functions import FAST, SLOW, lift_ratio, money_sum, promotion_order, safe_divide, two_sided_p_value
 
 # Width of the join buckets, in days. Expected-price lookup relies on
 # one-day buckets (a promotion's activity within a day is then decided by
@@ -125,21 +125,79 @@ def promo_period_stats(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def sale_time_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact net sales (``price_paid``) per keys, product and sale time.
+def count_promotions(lines: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Add ``promotion_rows``, the number of promotion rows each line falls under.
 
-    Whether a line is promoted depends only on its product and sale time, so
-    flagging these totals gives the same per-key stats as flagging every
-    line, with fewer rows entering the promotion join. The weekly averages
-    of the same keys can be derived from the same totals.
+    Unlike :func:`flag_promotions` this keeps one row per line. Within a day a
+    promotion's activity depends only on whether the sale is at midnight, so
+    each line meets one row per product and day with both counts.
     """
-    cols = list(dict.fromkeys([*keys, "product_id", "date"]))
-    return sales.groupBy(*cols).agg(money_sum("price_paid").alias("price_paid"))
+    before_end = F.col("_bucket") < _day_bucket(F.col("end_date"))
+    counts = (
+        promotion_buckets(promotions)
+        .groupBy(F.col("product_id").alias("_p_product"), "_bucket")
+        .agg(F.count("*").alias("_at_midnight"), F.count_if(before_end).alias("_after_midnight"))
+        .withColumn("_p_salt", zero_salt(F.col("_p_product")))
+    )
+    keyed = lines.withColumn("_l_bucket", line_bucket("date"))
+    keyed = keyed.withColumn("_l_salt", null_key_salt(keyed, "product_id", "_l_bucket"))
+    cond = (
+        (keyed["product_id"] == counts["_p_product"])
+        & (keyed["_l_bucket"] == counts["_bucket"])
+        & (keyed["_l_salt"] == counts["_p_salt"])
+    )
+    at_midnight = F.col("date") == F.to_date("date").cast("timestamp_ntz")
+    active = F.when(at_midnight, F.col("_at_midnight")).otherwise(F.col("_after_midnight"))
+    return keyed.join(counts, cond, "left").select(*lines.columns, F.coalesce(active, F.lit(0)).alias("promotion_rows"))
+
+
+def sales_summary(lines: DataFrame, promotions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key with its sales in and out of promotions and by week.
+
+    Regular and promoted totals and distinct sale times are those of
+    :func:`promo_period_stats`. ``week_sales`` adds up the weekly totals of
+    dated lines and ``weeks`` counts those that are not NULL. Lines are added
+    up by sale time, then by week, then by key, so a best seller or a large
+    shop is shared out over its sale times.
+    """
+    counted = count_promotions(lines, promotions)
+    regular, price = F.col("promotion_rows") == 0, F.col("price_paid")
+    by_time = counted.groupBy(*keys, "date").agg(
+        F.max(regular.cast("int")).alias("has_regular"),
+        F.max((~regular).cast("int")).alias("has_promo"),
+        money_sum(F.when(regular, price)).alias("reg_sales"),
+        money_sum(F.when(~regular, price), times=F.col("promotion_rows")).alias("promo_sales"),
+        money_sum(F.when(F.col("date").isNotNull(), price)).alias("week_sales"),
+    )
+    dated = F.col("date").isNotNull()
+    sums = ["reg_sales", "promo_sales", "week_sales"]
+    week = F.floor(F.unix_date(F.to_date("date")) / 7).alias("_week")
+    by_week = by_time.groupBy(*keys, week).agg(
+        F.max("has_regular").alias("has_regular"),
+        F.max("has_promo").alias("has_promo"),
+        F.count_if(dated & (F.col("has_regular") == 1)).alias("reg_days"),
+        F.count_if(dated & (F.col("has_promo") == 1)).alias("promo_days"),
+        *[money_sum(s).alias(s) for s in sums],
+    )
+    return by_week.groupBy(*keys).agg(
+        *[F.max(flag).alias(flag) for flag in ("has_regular", "has_promo")],
+        *[F.sum(days).alias(days) for days in ("reg_days", "promo_days")],
+        *[money_sum(s).alias(s) for s in sums],
+        F.count("week_sales").alias("weeks"),
+        F.max(F.col("_week").isNotNull()).alias("is_dated"),
+    )
 
 
-def promo_stats_from_totals(totals: DataFrame, promotions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`promo_period_stats` computed from :func:`sale_time_totals`."""
-    return promo_period_stats(flag_promotions(totals, promotions), keys)
+def lift_of_summary(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`promotion_lift` from :func:`sales_summary`: the keys and ``lift``.
+
+    A key without regular lines has no row; a NULL in a key gives a NULL lift.
+    """
+    promoted = F.col("has_promo") == 1
+    for key in keys:
+        promoted = promoted & F.col(key).isNotNull()
+    lift = lift_ratio("reg_sales", "reg_days", F.when(promoted, F.col("promo_sales")), F.when(promoted, F.col("promo_days")))[2]
+    return summary.where(F.col("has_regular") == 1).select(*keys, lift.alias("lift"))
 
 
 def promotion_lift(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -192,6 +250,34 @@ def mean_lift_by_class(paired: DataFrame) -> DataFrame:
     return paired.groupBy("classification").agg(F.avg("lift").alias("avg_lift"))
 
 
+def compare_classes(paired: DataFrame, entity: str) -> DataFrame:
+    """Welch's t-test of the lifts of Fast against Slow members, as one row.
+
+    Pairs without a lift take no part. The t value, its degrees of freedom
+    and the two-sided p-value are NULL when a class has fewer than two lifts
+    or no lift differs from its class mean.
+    """
+    sides = {"fast": FAST, "slow": SLOW}
+    lifts = {side: F.when(F.col("classification") == label, F.col("lift")) for side, label in sides.items()}
+    stats = paired.agg(
+        *[F.count(lift).alias(f"{side}_count") for side, lift in lifts.items()],
+        *[F.avg(lift).alias(f"{side}_avg_lift") for side, lift in lifts.items()],
+        *[F.try_divide(F.var_samp(lift), F.count(lift)).alias(f"_{side}") for side, lift in lifts.items()],
+    )
+    spread = F.col("_fast") + F.col("_slow")
+    part = lambda side: safe_divide(F.col(f"_{side}") * F.col(f"_{side}"), F.col(f"{side}_count") - 1)
+    enough = (F.col("fast_count") > 1) & (F.col("slow_count") > 1) & (spread > 0)
+    return stats.select(
+        F.lit(entity).alias("entity"),
+        "fast_count",
+        "slow_count",
+        "fast_avg_lift",
+        "slow_avg_lift",
+        F.when(enough, safe_divide(F.col("fast_avg_lift") - F.col("slow_avg_lift"), F.sqrt(spread))).alias("t_value"),
+        F.when(enough, safe_divide(spread * spread, part("fast") + part("slow"))).alias("degrees_of_freedom"),
+    ).withColumn("p_value", two_sided_p_value("t_value", "degrees_of_freedom"))
+
+
 def first_active_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     """Attach the first applying promotion (in promotion-number order) to each line.
 

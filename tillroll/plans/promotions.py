@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import money_sum, safe_divide
 from tillroll.operators import promotions as P
-from tillroll.operators import ranking, weekly
+from tillroll.operators import quantiles, ranking, velocity
 from tillroll.operators.cart import explode_cart
+from tillroll.operators.enrich import enrich_lines, unnamed_lines
 from tillroll.plans import reports
 from tillroll.plans.common import MONEY_SUM_SQL, SALES_LINES_SQL, load_sales
 from tillroll.plans.ingest import EXPLODE_CART_SQL
@@ -112,11 +114,6 @@ LIFT_BY_PRODUCT_CLASS_SQL = _lift_by_class_sql("product_id", "product_name")
 LIFT_BY_SHOP_CLASS_SQL = _lift_by_class_sql("shop_id", "shop_name")
 
 
-def lift_from_totals(totals: DataFrame, promotions: DataFrame, keys: list[str]) -> DataFrame:
-    """Promotion lift per key from per-sale-time totals."""
-    return P.promotion_lift(P.promo_stats_from_totals(totals, promotions, keys), keys)
-
-
 def product_lift(sales: DataFrame, promotions: DataFrame) -> DataFrame:
     """Product lift from sales lines and promotions."""
     stats = P.promo_period_stats(P.flag_promotions(sales, promotions), reports.PRODUCT_KEYS)
@@ -154,28 +151,77 @@ def highest_lift_shops(spark: SparkSession, base_dir: str) -> DataFrame:
     return _highest(shop_promotion_lift(spark, base_dir), reports.SHOP_KEYS)
 
 
-def lift_by_class(sales: DataFrame, promotions: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean lift per velocity class of the entity named by ``keys`` (id, name).
+def product_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales in and out of promotions, and by week, of each product id and name.
+
+    Lines are added up by product id before they meet ``products``. An id
+    listed k times under a name counts its sales k times, as in the fact.
+    """
+    t = load_tables(spark, base_dir)
+    by_id = P.sales_summary(unnamed_lines(t.baskets, t.customers, t.shops), t.promotions, ["product_id"])
+    sums = ["reg_sales", "promo_sales", "week_sales"]
+    same = [c for c in by_id.columns if c not in ("product_id", *sums)]
+    return (
+        enrich_lines(by_id, t.products)
+        .groupBy(*reports.PRODUCT_KEYS)
+        .agg(*[F.max(c).alias(c) for c in same], *[money_sum(c).alias(c) for c in sums])
+    )
+
+
+def shop_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales in and out of promotions, and by week, of each shop."""
+    return P.sales_summary(load_sales(spark, base_dir), read_table(spark, base_dir, "promotions"), reports.SHOP_KEYS)
+
 
-    Lift and class both derive from per-sale-time totals; these are staged
-    once in the shared folder, so the sales lines are computed a single time.
+def classed_lifts(summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Each lift with the velocity class of its product or shop.
+
+    The summary, one row per key, is stored once in the shared folder: lifts,
+    class limits and classes all come from it.
     """
-    totals = stage_table(P.sale_time_totals(sales, keys), "sale_time_totals")
-    lift = lift_from_totals(totals, promotions, keys)
-    classes = reports.classify_exact(weekly.average_weekly(totals, keys))
-    return P.mean_lift_by_class(P.attach_class(lift, classes, keys[0]))
+    summary = stage_table(summary, "sales-summary")
+    averages = summary.where("is_dated").select(*keys, safe_divide("week_sales", "weeks").alias("avg_weekly_sales"))
+    thresholds = quantiles.exact_thresholds(averages, "avg_weekly_sales", input_staged=True)
+    return P.attach_class(P.lift_of_summary(summary, keys), velocity.classify(averages, thresholds), keys[0])
 
 
 def lift_by_product_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean promotion lift of Fast, Medium and Slow products."""
-    promos = read_table(spark, base_dir, "promotions")
-    return lift_by_class(load_sales(spark, base_dir), promos, reports.PRODUCT_KEYS)
+    return P.mean_lift_by_class(classed_lifts(product_summary(spark, base_dir), reports.PRODUCT_KEYS))
 
 
 def lift_by_shop_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean promotion lift of Fast, Medium and Slow shops."""
-    promos = read_table(spark, base_dir, "promotions")
-    return lift_by_class(load_sales(spark, base_dir), promos, reports.SHOP_KEYS)
+    return P.mean_lift_by_class(classed_lifts(shop_summary(spark, base_dir), reports.SHOP_KEYS))
+
+
+def _class_comparison_sql(entity: str, k1: str, k2: str) -> str:
+    return f"""WITH {_lift_cte(k1, k2)},
+{reports.classes_cte(f'{k1}, {k2}')},
+pairs AS (SELECT c.classification, l.lift FROM lift l JOIN classes c ON l.{k1} = c.{k1}),
+f AS (SELECT COUNT(lift) AS n, AVG(lift) AS m, VAR_SAMP(lift) AS v FROM pairs WHERE classification = 'Fast'),
+s AS (SELECT COUNT(lift) AS n, AVG(lift) AS m, VAR_SAMP(lift) AS v FROM pairs WHERE classification = 'Slow')
+SELECT '{entity}' AS entity, f.n AS fast_count, s.n AS slow_count, f.m AS fast_avg_lift, s.m AS slow_avg_lift,
+       (f.m - s.m) / sqrt(f.v / f.n + s.v / s.n) AS t_value,
+       (f.v / f.n + s.v / s.n) ** 2 / ((f.v / f.n) ** 2 / (f.n - 1) + (s.v / s.n) ** 2 / (s.n - 1)) AS degrees_of_freedom
+FROM f, s
+"""
+
+
+# All columns but the p-value, for classes with enough differing lifts.
+PRODUCT_CLASS_COMPARISON_SQL = _class_comparison_sql("product", "product_id", "product_name")
+SHOP_CLASS_COMPARISON_SQL = _class_comparison_sql("shop", "shop_id", "shop_name")
+
+
+def promotion_impact_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether promotions affect Fast and Slow products, and shops, differently.
+
+    One row for products and one for shops, each with Welch's t-test of the
+    lifts that the mean lift per class is made of.
+    """
+    products = classed_lifts(product_summary(spark, base_dir), reports.PRODUCT_KEYS)
+    shops = classed_lifts(shop_summary(spark, base_dir), reports.SHOP_KEYS)
+    return P.compare_classes(products, "product").union(P.compare_classes(shops, "shop"))
 
 
 # --- expected till prices -----------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.enrich import sales_lines
-from tillroll.plans import ingest
+from tillroll.plans import daily, ingest
 from tillroll.sources import read_csv, read_jsonl, write_csv, write_jsonl
 
 
@@ -109,16 +109,16 @@ def test_upsert_is_idempotent_and_order_free(spark, data_root, scratch):
     expected = _multiset(_upserted_expected(spark, baskets, t))
 
     one = os.path.join(scratch, "one")
-    ingest.merge_baskets(spark, baskets, t["customers"], t["products"], t["shops"], one, n_buckets=4)
-    again = ingest.merge_baskets(spark, baskets, t["customers"], t["products"], t["shops"], one, n_buckets=4)
+    daily.merge_baskets(spark, baskets, t["customers"], t["products"], t["shops"], one)
+    again = daily.merge_baskets(spark, baskets, t["customers"], t["products"], t["shops"], one)
     assert _multiset(again) == expected
 
     # Newer versions first, older versions later: the older rows must not win.
     newer = baskets.where(F.col("received_at") >= F.lit("2025-01-01").cast("timestamp_ntz"))
     older = baskets.where(F.col("received_at") < F.lit("2025-01-01").cast("timestamp_ntz"))
     two = os.path.join(scratch, "two")
-    ingest.merge_baskets(spark, newer, t["customers"], t["products"], t["shops"], two, n_buckets=4)
-    result = ingest.merge_baskets(spark, older, t["customers"], t["products"], t["shops"], two, n_buckets=4)
+    daily.merge_baskets(spark, newer, t["customers"], t["products"], t["shops"], two)
+    result = daily.merge_baskets(spark, older, t["customers"], t["products"], t["shops"], two)
     assert _multiset(result) == expected
 
 
@@ -165,15 +165,61 @@ def test_report_suite_matches_standalone_jobs(spark, data_root, scratch):
         assert (lifts[k] is None and direct[k] is None) or abs(lifts[k] - direct[k]) < 1e-9
 
 
-def test_merge_clears_a_bucket_whose_new_version_has_no_lines(spark, tables, scratch):
+def test_merge_clears_a_day_whose_new_version_has_no_lines(spark, tables, scratch):
     first = tables.baskets([{"transaction_id": "T1", "received_at": dt.datetime(2024, 3, 6, 11),
                              "cart": [["P001", "1.00"], ["P001", "2.00"]]}])
     again = tables.baskets([{"transaction_id": "T1", "received_at": dt.datetime(2024, 3, 9, 11), "cart": []}])
     dims = (tables.customers(), tables.products(), tables.shops())
     table = os.path.join(scratch, "merge")
-    assert ingest.merge_baskets(spark, first, *dims, table, n_buckets=64).count() == 2
-    assert ingest.merge_baskets(spark, again, *dims, table, n_buckets=64).count() == 0
-    assert ingest.merge_baskets(spark, first, *dims, table, n_buckets=64).count() == 0  # older version loses
+    assert daily.merge_baskets(spark, first, *dims, table).count() == 2
+    assert daily.merge_baskets(spark, again, *dims, table).count() == 0
+    assert daily.merge_baskets(spark, first, *dims, table).count() == 0  # older version loses
+    assert daily.refresh_summary(spark, table).count() == 0
+
+
+def _files(folder):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names if f.startswith("part-")}
+
+
+def test_merges_and_summary_touch_only_changed_days(spark, tables, scratch):
+    dims = (tables.customers(), tables.products(), tables.shops())
+    table = os.path.join(scratch, "daily")
+    row = lambda i, day, price, received: {"transaction_id": f"T{i}", "date": day and f"2024-03-{day} 10:00:00", "cart": [["P001", price]],
+                                           "received_at": dt.datetime(2024, 3, received)}
+    batches = [
+        [row(1, "01", "1.00", 2), row(2, "02", "5.00", 3), row(3, None, "7.00", 3), row(4, "04", "-2.50", 5)],
+        [row(1, "02", "1.50", 6), row(4, "04", "-2.50", 5)],  # the first sale moves to another day
+        [row(3, "03", "8.00", 7), row(1, "01", "1.00", 2)],  # an undated sale gets a date, an old version comes again
+        [row(1, "01", "1.75", 8)],  # and the first sale moves back
+    ]
+    expected = [
+        {1: 1.0, 2: 5.0, None: 7.0, 4: -2.5},
+        {2: 6.5, None: 7.0, 4: -2.5},
+        {2: 6.5, 3: 8.0, 4: -2.5},
+        {1: 1.75, 2: 5.0, 3: 8.0, 4: -2.5},
+    ]
+    unchanged = None
+    for batch, sales in zip(batches, expected):
+        daily.merge_baskets(spark, tables.baskets(batch), *dims, table)
+        found = {r.sale_date and r.sale_date.day: r for r in daily.refresh_summary(spark, table).collect()}
+        assert {day: r.net_sales for day, r in found.items()} == sales
+        assert (found[4].gross_sales, found[4].returned_sales, found[4].line_count) == (0.0, -2.5, 1)
+        fourth = {f: t for name in ("fact", "daily_sales") for f, t in _files(os.path.join(table, name, "sale_day=2024-03-04")).items()}
+        assert unchanged in (None, fourth) and fourth
+        unchanged = fourth
+    before = _files(table)
+    daily.merge_baskets(spark, tables.baskets([r for b in batches for r in b]), *dims, table)
+    daily.refresh_summary(spark, table)
+    assert _files(table) == before
+
+
+def test_changes_of_a_stopped_run_are_taken_in_later(spark, tables, scratch):
+    dims = (tables.customers(), tables.products(), tables.shops())
+    table = os.path.join(scratch, "stopped")
+    baskets = tables.baskets([{"cart": [["P001", "3.00"]]}])
+    daily.log_baskets(baskets, table)  # and the run stops here
+    assert daily.merge_baskets(spark, baskets, *dims, table).count() == 1
+    assert daily.refresh_summary(spark, table).first().net_sales == 3.0
 
 
 def test_rerun_of_an_emptied_window_clears_it(spark, tables, scratch):

@@ -1,6 +1,6 @@
 """Ingest jobs: build and store the sales fact and the prepared promotions,
 flatten and re-nest carts, drop resent repeats, quarantine bad baskets,
-merge re-sent transactions, load by arrival window, and export raw tables.
+load by arrival window, and export raw tables.
 
 Jobs that store data take an output folder; when none is given they use a
 folder below the cluster's shared ``spark.checkpoint.dir``. Writes replace
@@ -16,14 +16,13 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll import __version__, schemas
 from tillroll.operators import quality
 from tillroll.operators.cart import explode_cart as explode_cart_rows
-from tillroll.operators.cart import nest_lines, non_empty_carts
+from tillroll.operators.cart import nest_lines
 from tillroll.operators.enrich import sales_lines
-from tillroll.plans.common import SALES_LINES_SQL, load_sales, sales_lines_sql
+from tillroll.plans.common import SALES_LINES_SQL, load_sales
 from tillroll.session import work_path
 from tillroll.sources import (
     load_tables,
@@ -174,101 +173,7 @@ def clean_baskets(spark: SparkSession, checked_dir: str) -> DataFrame:
     return read_parquet(spark, os.path.join(checked_dir, "clean"), schemas.BASKETS)
 
 
-# --- merging re-sent transactions ---------------------------------------------------
-
-UPSERT_SALES_FACT_SQL = f"""
-WITH latest AS (
-  SELECT DISTINCT * FROM baskets b
-  WHERE received_at = (SELECT MAX(received_at) FROM baskets b2
-                       WHERE b2.transaction_id = b.transaction_id)
-),
-{sales_lines_sql('latest')}
-SELECT * FROM sales_lines
-"""
-
-# Merge tables are hash-partitioned by transaction id into this many folders;
-# a merge rewrites only the folders its incoming transactions hash to.
-MERGE_BUCKETS = 16
-
-
-def _merge_bucket(n_buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("transaction_id"), F.lit(n_buckets)).cast("int")
-
-
-def merge_baskets(
-    spark: SparkSession,
-    incoming: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    shops: DataFrame,
-    table_dir: str,
-    n_buckets: int = MERGE_BUCKETS,
-) -> DataFrame:
-    """Merge basket rows into the upserted fact stored at ``table_dir``.
-
-    ``table_dir/current`` keeps the latest version of every transaction and
-    ``table_dir/fact`` its sales lines, both partitioned by a hash bucket of
-    the transaction id. Only buckets touched by ``incoming`` are read,
-    recomputed and replaced (dynamic partition overwrite, and an explicit
-    replacement for a touched bucket left without lines). Latest-version
-    selection is a max, so merging the same rows again, or in any order or
-    batching, gives the same table. The merged rows are staged in the
-    shared checkpoint folder before the overwrite, so a table is never read
-    and rewritten by the same job.
-    """
-    current_dir = os.path.join(table_dir, "current")
-    fact_dir = os.path.join(table_dir, "fact")
-    cols = schemas.BASKETS.fieldNames()
-    incoming = incoming.select(*cols).withColumn("_bucket", _merge_bucket(n_buckets))
-    touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
-    if touched:
-        _merge_buckets(
-            incoming,
-            touched,
-            dims=(customers, products, shops),
-            current_dir=current_dir,
-            fact_dir=fact_dir,
-            n_buckets=n_buckets,
-        )
-    if not path_exists(spark, fact_dir):
-        return spark.createDataFrame([], schemas.SALES)
-    return read_parquet(spark, fact_dir).select(*schemas.SALES_COLUMNS)
-
-
-_FACT_WITH_BUCKET = T.StructType([*schemas.SALES.fields, T.StructField("_bucket", T.IntegerType())])
-
-
-def _merge_buckets(
-    incoming: DataFrame,
-    touched: list[int],
-    *,
-    dims: tuple[DataFrame, DataFrame, DataFrame],
-    current_dir: str,
-    fact_dir: str,
-    n_buckets: int,
-) -> None:
-    """Recompute and replace the touched buckets of the current and fact tables."""
-    spark = incoming.sparkSession
-    customers, products, shops = dims
-    cols = schemas.BASKETS.fieldNames()
-    candidates = incoming
-    if path_exists(spark, current_dir):
-        existing = spark.read.parquet(current_dir).where(F.col("_bucket").isin(touched))
-        candidates = candidates.unionByName(existing.select(*cols, "_bucket"))
-    merged = quality.latest_versions(candidates.drop("_bucket")).withColumn(
-        "_bucket", _merge_bucket(n_buckets)
-    )
-    merged = stage_table(merged, "merged_baskets")
-    write_parquet(merged, current_dir, partition_by=["_bucket"], dynamic=True)
-    lines = sales_lines(merged, customers, products, shops).withColumn(
-        "_bucket", _merge_bucket(n_buckets)
-    )
-    write_parquet(lines, fact_dir, partition_by=["_bucket"], dynamic=True)
-    # Dynamic overwrite only replaces partitions that receive rows; a touched
-    # bucket whose latest versions yield no lines must be emptied explicitly.
-    filled = non_empty_carts(merged).select("_bucket").distinct().collect()
-    for bucket in sorted(set(touched) - {r["_bucket"] for r in filled}):
-        replace_partition(spark.createDataFrame([], schemas.SALES), fact_dir, "_bucket", bucket)
+# --- stored partitions -----------------------------------------------------------
 
 
 def replace_partition(df: DataFrame, root: str, column: str, value) -> None:
@@ -285,17 +190,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def upsert_sales_fact(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Maintain the fact so a re-sent transaction replaces its earlier version.
-
-    Merges all basket rows below ``base_dir`` into the table at ``out_dir``
-    and returns the merged fact.
-    """
-    t = load_tables(spark, base_dir)
-    out = out_dir or default_output(spark, "upserted_sales", base_dir)
-    return merge_baskets(spark, t.baskets, t.customers, t.products, t.shops, out)
-
-
 # --- loads by arrival window ------------------------------------------------------
 
 APPEND_SALES_BY_ARRIVAL_SQL = PREPARE_SALES_SQL

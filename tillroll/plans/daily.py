@@ -22,7 +22,7 @@ from tillroll.operators import quality
 from tillroll.operators.enrich import sales_lines
 from tillroll.plans.common import sales_lines_sql
 from tillroll.plans.ingest import default_output, path_exists, replace_partition
-from tillroll.sources import load_tables, stage_table, write_parquet
+from tillroll.sources import load_tables, stage_table
 
 UPSERT_SALES_FACT_SQL = f"""
 WITH latest AS (
@@ -46,7 +46,10 @@ FROM ({UPSERT_SALES_FACT_SQL}) GROUP BY ALL
 DAY = "sale_day"
 _DAY_FIELD = T.StructField(DAY, T.DateType())
 _LOG = T.StructType([*schemas.BASKETS.fields, T.StructField("moved_away", T.BooleanType()), _DAY_FIELD])
-_CHANGES = f"merge string, {DAY} date"
+_CHANGES = f"merge string, {DAY} date, baskets bigint"
+
+# A day with more baskets is written by several tasks, each to a file of its own.
+BASKETS_PER_FILE = 1_000_000
 _SUMMARY = T.StructType(
     [
         T.StructField("shop_id", T.StringType()),
@@ -74,9 +77,10 @@ def _on_days(table: DataFrame, days: list) -> DataFrame:
     return table.where(F.coalesce(wanted, F.lit(False)) | F.col(DAY).isNull() if None in days else wanted)
 
 
-def _by_day(table: DataFrame) -> DataFrame:
-    """Few files per day, and several tasks for a large day."""
-    return table.hint("rebalance", DAY)
+def _by_day(table: DataFrame, largest_day: int) -> DataFrame:
+    """Rows of a day together, but in several tasks where a day is large."""
+    parts = largest_day // BASKETS_PER_FILE + 1
+    return table.repartition(DAY, F.pmod(F.xxhash64(*table.columns[:3]), F.lit(parts)))
 
 
 def log_baskets(incoming: DataFrame, table_dir: str) -> None:
@@ -102,10 +106,12 @@ def log_baskets(incoming: DataFrame, table_dir: str) -> None:
     stayed = F.col("known").isNull() | F.col(f"known.{DAY}").eqNullSafe(F.col(DAY))
     gone = accepted.where(~stayed).withColumn(DAY, F.col(f"known.{DAY}")).withColumn("moved_away", F.lit(True))
     rows = accepted.withColumn("moved_away", F.lit(False)).unionByName(gone).select(*_LOG.fieldNames())
-    changes = rows.select(F.lit(uuid.uuid4().hex).alias("merge"), DAY).distinct()
-    if not accepted.isEmpty():
-        changes.coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "changes"))
-        _by_day(rows).write.mode("append").partitionBy(DAY).parquet(log_dir)
+    changes = stage_table(rows.groupBy(DAY).agg(F.count("*").alias("baskets")), "changes")
+    largest = changes.agg(F.max("baskets")).first()[0]
+    if largest:
+        merge = F.lit(uuid.uuid4().hex).alias("merge")
+        changes.select(merge, DAY, "baskets").coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "changes"))
+        _by_day(rows, largest).write.mode("append").partitionBy(DAY).parquet(log_dir)
 
 
 def refresh_days(table_dir: str, name: str, build, spark: SparkSession) -> None:
@@ -118,17 +124,23 @@ def refresh_days(table_dir: str, name: str, build, spark: SparkSession) -> None:
     changes = _read(spark, os.path.join(table_dir, "changes"), _CHANGES)
     seen = _read(spark, seen_dir, "merge string").distinct()
     pending = stage_table(changes.join(seen, "merge", "left_anti"), "pending-days")
-    days = [r[DAY] for r in pending.select(DAY).distinct().collect()]
+    sizes = changes.groupBy(DAY).agg(F.sum("baskets").alias("baskets"))
+    sizes = sizes.join(pending.select(F.col(DAY).alias("_day")).distinct(), F.col(DAY).eqNullSafe(F.col("_day"))).collect()
+    days = [r[DAY] for r in sizes]
     if not days:
         return
-    run = uuid.uuid4().hex
+    run, is_new = uuid.uuid4().hex, not path_exists(spark, target)
     rows = build(days)
-    write_parquet(_by_day(rows.withColumn("written_by", F.lit(run))), target, partition_by=[DAY], dynamic=True)
-    # Only partitions that get rows are replaced, so days left without any still hold old ones.
-    filled = _on_days(_read(spark, target, f"written_by string, {DAY} date"), days).where(F.col("written_by") == run)
-    for day in set(days) - {r[DAY] for r in filled.select(DAY).distinct().collect()}:
-        value = "__HIVE_DEFAULT_PARTITION__" if day is None else day
-        replace_partition(spark.createDataFrame([], rows.drop(DAY).schema), target, DAY, value)
+    writer = _by_day(rows.withColumn("written_by", F.lit(run)), max(r["baskets"] for r in sizes)).write.partitionBy(DAY)
+    if is_new:
+        writer.mode("append").parquet(target)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+        # Only partitions that get rows are replaced, so days left without any still hold old ones.
+        filled = _on_days(_read(spark, target, f"written_by string, {DAY} date"), days).where(F.col("written_by") == run)
+        for day in set(days) - {r[DAY] for r in filled.select(DAY).distinct().collect()}:
+            value = "__HIVE_DEFAULT_PARTITION__" if day is None else day
+            replace_partition(spark.createDataFrame([], rows.drop(DAY).schema), target, DAY, value)
     pending.select("merge").distinct().coalesce(1).write.mode("append").parquet(seen_dir)
 
 

@@ -6,7 +6,8 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tillroll import schemas
 
@@ -28,14 +29,32 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, os.path.join(base_dir, f"{name}.parquet"), schemas.RAW_SCHEMAS[name])
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether any CSV record at ``path`` goes over more than one line.
+
+    Quotes within a field are doubled, so a line has an odd number of them only
+    where a field is left open. The text is searched line by line in many tasks.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool | None = None
+) -> DataFrame:
     """Headered CSV. Declared schemas avoid an inference pass over the data.
 
     Values are read exactly: no whitespace trimming, an unquoted empty field is
     NULL and a quoted empty field ``""`` is the empty string. (The parser
     reports an unquoted empty field as the ``nullValue`` marker and a quoted
     one as the empty string; a NUL character as marker keeps them apart.)
+
+    A file whose fields hold line breaks can only be read by one task. Unless
+    ``multi_line`` says whether there are any, the files are searched for them,
+    and files without are read by many tasks.
     """
+    if multi_line is None:
+        multi_line = has_line_breaks_in_fields(spark, path)
     reader = (
         spark.read.option("header", True)
         .option("nullValue", "\u0000")
@@ -44,7 +63,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("encoding", "UTF-8")
     )
     if schema is not None:
@@ -54,11 +73,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path)
 
 
-def read_jsonl(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """JSON lines, one basket per line. Unparseable lines become all-NULL rows."""
-    reader = spark.read.option("mode", "PERMISSIVE").option(
-        "timestampNTZFormat", JSON_TIMESTAMP_NTZ_FORMAT
-    )
+def read_jsonl(
+    spark: SparkSession, path: str, schema: StructType | None = None, skip_broken: bool = False
+) -> DataFrame:
+    """JSON lines, one basket per line.
+
+    What a line that is no valid JSON still gives is kept, with NULLs for the
+    rest. With ``skip_broken``, which needs a schema, such lines give no row;
+    lines of valid JSON stay, also where a value has an unexpected type.
+    """
+    options = {"mode": "PERMISSIVE", "timestampNTZFormat": JSON_TIMESTAMP_NTZ_FORMAT}
+    if skip_broken:
+        # In brackets, a line is valid only without anything after its basket.
+        line = F.concat(F.lit("["), "value", F.lit("]"))
+        lines = spark.read.text(path).where(F.try_parse_json(line).isNotNull())
+        rows = lines.select(F.from_json(line, ArrayType(schema), options).alias("rows"))
+        return rows.select(F.when(F.size("rows") == 1, F.get("rows", F.lit(0))).alias("row")).where("row is not null").select("row.*")
+    reader = spark.read.options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

@@ -26,6 +26,10 @@ TRIAL_WEEKS = 8
 #: The chain's level is the mean of so many latest weeks.
 LEVEL_WEEKS = 8
 
+#: What a chain that sells few units seems to show is mostly chance. So many
+#: units without a season or a promotion's effect are added to the counts.
+PLAIN_UNITS = 500
+
 YEAR_WEEKS = 52
 
 
@@ -70,10 +74,11 @@ def market_outlook(totals: dict[int, float], last: int, ahead: int) -> list[floa
     The present level moves as it did a year before, where that is known.
     """
     mean = lambda end: sum(totals.get(w, 0.0) for w in range(end - LEVEL_WEEKS + 1, end + 1)) / LEVEL_WEEKS
-    year_ago = mean(last - YEAR_WEEKS) if last - YEAR_WEEKS - LEVEL_WEEKS >= min(totals) else 0.0
-    return [
-        mean(last) * (totals.get(last + i - YEAR_WEEKS, 0.0) / year_ago if year_ago else 1.0) for i in range(1, ahead + 1)
-    ]
+    if last - YEAR_WEEKS - LEVEL_WEEKS < min(totals):
+        return [mean(last)] * ahead
+    year_ago = max(mean(last - YEAR_WEEKS), 0.0) + PLAIN_UNITS
+    seasons = [max(totals.get(last + i - YEAR_WEEKS, 0.0), 0.0) + PLAIN_UNITS for i in range(1, ahead + 1)]
+    return [mean(last) * season / year_ago for season in seasons]
 
 
 def product_histories(demand: DataFrame, days: DataFrame, market: list[float], first: int) -> DataFrame:
@@ -95,7 +100,10 @@ def product_histories(demand: DataFrame, days: DataFrame, market: list[float], f
 
 
 def promotion_uplift(histories: DataFrame) -> float:
-    """By how much a fully promoted week sells more, as a share, over all products."""
+    """By how much a fully promoted week sells more, as a share, over all products.
+
+    Few promoted sales say little, so ``PLAIN_UNITS`` that sold as usual are added.
+    """
     total = lambda value, when: F.aggregate(F.filter("weeks", when), F.lit(0.0), lambda a, w: a + value(w))
     plain, promoted = (lambda w: w["promoted"] == 0), (lambda w: w["promoted"] > 0)
     usual = safe_divide(total(lambda w: w["units"], plain), total(lambda w: w["market"], plain))
@@ -104,7 +112,7 @@ def promotion_uplift(histories: DataFrame) -> float:
         (usual * total(lambda w: w["market"], promoted)).alias("expected"),
         (usual * total(lambda w: w["market"] * w["promoted"], promoted)).alias("weight"),
     ).where("expected > 0")
-    found = sums.agg(safe_divide(F.sum("units") - F.sum("expected"), F.sum("weight"))).first()[0]
+    found = sums.agg(safe_divide(F.sum("units") - F.sum("expected"), F.sum("weight") + PLAIN_UNITS)).first()[0]
     return max(found or 0.0, -0.5)
 
 

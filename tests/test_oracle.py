@@ -8,14 +8,14 @@ import os
 import duckdb
 import pytest
 
-from tillroll.plans import customers, daily, ingest, promotions, quality, reports
+from tillroll.plans import customers, daily, ingest, prices, promotions, quality, reports
 
 TABLES = ["baskets", "customers", "products", "shops", "promotions"]
 HELPERS = {"FLAGGED_SQL", "SALES_LINES_SQL", "MONEY_SUM_SQL", "WEEK_START_SQL"}
 
 
 def _pairs():
-    for mod in (customers, daily, ingest, promotions, quality, reports):
+    for mod in (customers, daily, ingest, prices, promotions, quality, reports):
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and not attr.startswith("_") and attr not in HELPERS:
                 fn = getattr(mod, attr[:-4].lower(), None)

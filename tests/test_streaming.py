@@ -6,6 +6,7 @@ from collections import Counter
 
 from tillroll import schemas
 from tillroll.plans.common import load_sales
+from tillroll.operators.weekly import weekly_totals
 from tillroll.plans import reports
 from tillroll.streaming import sales_stream as S
 
@@ -66,7 +67,7 @@ def test_weekly_spend_merges_changed_groups_across_batches(spark, data_root, scr
 
     lines = sales_lines(S.basket_stream(spark, inbox, max_files_per_trigger=1),
                         dims["customers"], dims["products"], dims["shops"])
-    totals = S.weekly_spend_totals(lines).withColumn("week", F.to_date("week_start"))
+    totals = weekly_totals(lines, ["customer_name"], out="total_spend").withColumn("week", F.to_date("week_start"))
     table = os.path.join(scratch, "weekly")
     q = S.start_keyed_report_stream(totals, table, os.path.join(scratch, "ckpt"),
                                     ["customer_name", "week_start"], "week")
@@ -85,3 +86,22 @@ def test_fact_stream_from_a_folder_of_part_files(spark, tables, data_root, scrat
     _split_baskets(spark, src, os.path.join(base, "baskets.parquet"), parts=2)
     got = Counter(map(tuple, S.stream_sales_fact(spark, base, os.path.join(scratch, "out")).collect()))
     assert got == Counter(map(tuple, load_sales(spark, src).collect()))
+
+
+def test_resent_baskets_pass_once_also_after_a_stop(spark, tables, scratch):
+    import datetime as dt
+
+    base = os.path.join(scratch, "pos")
+    day = lambda n: dt.datetime(2024, 3, n, 12)
+    a, b = {"transaction_id": "T1", "received_at": day(1)}, {"transaction_id": "T2", "received_at": day(1), "cart": None}
+    corrected = {"transaction_id": "T1", "received_at": day(2), "cart": []}
+    later = [{"transaction_id": f"T{n}", "received_at": day(n), "date": "no date"} for n in range(3, 9)]
+    deliveries = [[a, b, a], [b, corrected], [corrected, *later]]
+    for rows in deliveries:  # every run reads one delivery and stops
+        tables.baskets(rows).coalesce(1).write.mode("append").parquet(os.path.join(base, "baskets.parquet"))
+        found = S.stream_distinct_baskets(spark, base, os.path.join(scratch, "distinct"))
+    assert sorted((r.transaction_id, r.received_at.day) for r in found.collect()) == [
+        ("T1", 1), ("T1", 2), ("T2", 1), *[(f"T{n}", n) for n in range(3, 9)]
+    ]
+    state = spark.read.format("statestore").load(os.path.join(scratch, "distinct", "checkpoint"))
+    assert state.count() <= 2  # only the last day is remembered

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schemas
-from tillroll.functions import money_sum, safe_divide, week_start, weekday_label
+from tillroll.operators import reports
 from tillroll.operators.enrich import sales_lines
+from tillroll.operators.weekly import weekly_totals
 from tillroll.plans.ingest import default_output, path_exists
 from tillroll.sources import read_parquet, read_table, stage_table, write_parquet
 
@@ -57,27 +58,44 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def sales_line_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sales lines of streamed baskets enriched with the static dimensions.
+def arriving_baskets(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the baskets below ``base_dir``.
 
-    ``baskets.parquet`` below ``base_dir`` may be a folder of part files (new
-    deliveries land there) or a single file next to the other tables.
+    ``baskets.parquet`` may be a folder of part files (new deliveries land
+    there) or a single file next to the other tables.
     """
     source = os.path.join(base_dir, "baskets.parquet")
     if _is_folder(spark, source):
-        baskets = basket_stream(spark, source, None, max_files_per_trigger)
-    else:
-        baskets = basket_stream(spark, base_dir, "baskets.parquet", max_files_per_trigger)
+        return basket_stream(spark, source, None, max_files_per_trigger)
+    return basket_stream(spark, base_dir, "baskets.parquet", max_files_per_trigger)
+
+
+def sales_line_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sales lines of streamed baskets enriched with the static dimensions."""
     return sales_lines(
-        baskets,
+        arriving_baskets(spark, base_dir, max_files_per_trigger),
         read_table(spark, base_dir, "customers"),
         read_table(spark, base_dir, "products"),
         read_table(spark, base_dir, "shops"),
     )
 
 
+def distinct_baskets(baskets: DataFrame, remember: str = "1 day") -> DataFrame:
+    """Each basket of a stream once, though files are sent again.
+
+    Rows with one transaction id and arrival time are copies. Baskets come in
+    order of arrival, so one is forgotten when the stream is ``remember``
+    further; what is kept in state does not grow with the stream. Corrected
+    baskets arrive later and are passed on as baskets of their own.
+    """
+    # Watermarks need a time with a zone. As UTC, no two times fall together.
+    arrival = F.concat(F.col("received_at").cast("string"), F.lit("+00:00")).cast("timestamp")
+    timed = baskets.withColumn("_arrival", arrival).withWatermark("_arrival", remember)
+    return timed.dropDuplicates(["transaction_id", "_arrival"]).drop("_arrival")
+
+
 def start_fact_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Append streamed lines to the Parquet fact at ``out_dir``."""
+    """Append streamed rows to the Parquet table at ``out_dir``."""
     writer = (
         lines.writeStream.format("parquet")
         .outputMode("append")
@@ -102,6 +120,20 @@ def stream_sales_fact(spark: SparkSession, base_dir: str, out_dir: str | None =
     return read_parquet(spark, os.path.join(out, "table"), schemas.SALES)
 
 
+def stream_distinct_baskets(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Append every basket available now to a table exactly once, and return the table.
+
+    A later run goes on where the last one stopped, and still knows the baskets
+    of the last day before the stop.
+    """
+    out = out_dir or default_output(spark, "stream_distinct_baskets", base_dir)
+    baskets = distinct_baskets(arriving_baskets(spark, base_dir, max_files_per_trigger))
+    start_fact_stream(baskets, os.path.join(out, "table"), os.path.join(out, "checkpoint")).awaitTermination()
+    return read_parquet(spark, os.path.join(out, "table"), schemas.BASKETS)
+
+
 def start_report_stream(report: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Keep the complete result of a streaming aggregation published at ``out_dir``.
 
@@ -174,35 +206,6 @@ def start_keyed_report_stream(
     return writer.start()
 
 
-def weekly_spend_totals(lines: DataFrame) -> DataFrame:
-    """Running net spend per customer name and sale week."""
-    dated = lines.where(F.col("date").isNotNull())
-    return dated.groupBy("customer_name", week_start("date").alias("week_start")).agg(
-        money_sum("price_paid").alias("total_spend")
-    )
-
-
-def return_rate_totals(lines: DataFrame) -> DataFrame:
-    """Running line and return counts per category, with the rate."""
-    counts = lines.groupBy("category").agg(
-        F.count("transaction_id").alias("total_txns"),
-        F.count_if(F.col("price_paid") < 0).alias("return_count"),
-    )
-    return counts.select(
-        "category",
-        "total_txns",
-        "return_count",
-        safe_divide(F.col("return_count").cast("double"), F.col("total_txns")).alias("return_rate"),
-    )
-
-
-def weekday_totals(lines: DataFrame) -> DataFrame:
-    """Running count of lines per weekday."""
-    return lines.groupBy(weekday_label("date").alias("day_of_week")).agg(
-        F.count("transaction_id").alias("txn_count")
-    )
-
-
 def _run_report(spark: SparkSession, base_dir: str, job: str, build, out_dir: str | None) -> DataFrame:
     out = out_dir or default_output(spark, job, base_dir)
     table = os.path.join(out, "table")
@@ -219,7 +222,7 @@ def stream_weekly_customer_spend(spark: SparkSession, base_dir: str, out_dir: st
     """
     out = out_dir or default_output(spark, "stream_weekly_customer_spend", base_dir)
     table = os.path.join(out, "table")
-    totals = weekly_spend_totals(sales_line_stream(spark, base_dir)).withColumn(
+    totals = weekly_totals(sales_line_stream(spark, base_dir), ["customer_name"], out="total_spend").withColumn(
         "week", F.to_date("week_start")
     )
     query = start_keyed_report_stream(
@@ -233,12 +236,12 @@ def stream_weekly_customer_spend(spark: SparkSession, base_dir: str, out_dir: st
 
 def stream_category_return_rate(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return rate per category, kept current as baskets stream in."""
-    return _run_report(spark, base_dir, "stream_category_return_rate", return_rate_totals, out_dir)
+    return _run_report(spark, base_dir, "stream_category_return_rate", reports.category_return_rate, out_dir)
 
 
 def stream_weekday_volume(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines per weekday, kept current as baskets stream in."""
-    return _run_report(spark, base_dir, "stream_weekday_volume", weekday_totals, out_dir)
+    return _run_report(spark, base_dir, "stream_weekday_volume", reports.weekday_volume, out_dir)
 
 
 __all__ = [
@@ -246,6 +249,7 @@ __all__ = [
     "sales_line_stream",
     "start_fact_stream",
     "start_report_stream",
+    "stream_distinct_baskets",
     "stream_category_return_rate",
     "stream_sales_fact",
     "stream_weekday_volume",

@@ -27,13 +27,15 @@ def ring_cell(hashed: Column) -> Column:
 
 
 def ring_arcs(spark: SparkSession, n_shards: int, virtual_nodes: int) -> DataFrame:
-    """Every cell with the arc (cell of the next node clockwise) and its shard."""
+    """Every cell with the arc (cell of the next node clockwise) and its shard.
+
+    A node's place depends on its shard and its number there, so one more shard
+    adds nodes and leaves the others where they are.
+    """
+    shard, number = (F.col("id") % n_shards).cast("int"), F.floor(F.col("id") / n_shards)
     nodes = (
         spark.range(n_shards * virtual_nodes)
-        .select(
-            ring_cell(F.xxhash64(F.lit("node"), "id")).alias("cell"),
-            (F.col("id") % n_shards).cast("int").alias("owner"),
-        )
+        .select(ring_cell(F.xxhash64(F.lit("node"), shard, number)).alias("cell"), shard.alias("owner"))
         .groupBy("cell")
         .agg(F.min("owner").alias("owner"))
     )

@@ -5,6 +5,11 @@ set multiple of what it has. Target words over own words is the source's
 repetition rate: a document is emitted floor(rate) times, plus once more with
 a probability equal to the fraction, drawn from a hash of its id, so a
 re-run makes the same choice.
+
+The draws are linked: of a source's documents of about one size, taken in the
+order of their hashes, just the share that the fraction says is emitted once
+more. So long and short documents are drawn alike, and the source ends near
+its target. Only a limit on the hash per source and size is handed to the texts.
 """
 
 from __future__ import annotations
@@ -17,6 +22,9 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.sinks import stage_table
 
+#: Size classes for each doubling of the size, and starts that are tried.
+SIZE_CLASSES, STARTS = 16, 32
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -67,6 +75,62 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: floa
     )
 
 
+def size_class(size: Column) -> Column:
+    """Classes of documents whose sizes differ by a twentieth at most."""
+    return F.floor(F.log2(size + F.lit(1)) * SIZE_CLASSES)
+
+
+def source_key(source: Column) -> Column:
+    """The source as text that is never NULL, to join by."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
+def draw_limits(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """The largest hash that is drawn, ``limit``, for each source ``key`` and size ``class``.
+
+    ``sizes`` has ``key``, ``class``, ``size`` and ``draw``, a hash from 0 on.
+    Down the classes of a source, every 1 / fraction-th document is due for one
+    more copy, from a start within the first step. A seed gives a few starts, of
+    which the one that ends nearest to the target is taken. The document that is
+    the last one due in its class has the limit; classes without any are left
+    out. A class is searched in slices of the hash, so one that holds most
+    documents is shared out.
+    """
+    sizes = sizes.withColumn("slice", F.shiftright("draw", 57))
+    slices = stage_table(
+        sizes.groupBy("key", "class", "slice").agg(F.count("*").alias("rows"), F.sum("size").alias("words")), "size-classes"
+    )
+    # Up to the last step, tables have a row per source, class and slice or start.
+    classes = slices.groupBy("key", "class").agg(F.sum("rows").alias("rows"), F.sum("words").alias("words"))
+    fraction = (F.col("rate") - F.floor("rate")).alias("fraction")
+    start = F.pmod(F.xxhash64(F.lit(seed), "key") / float(1 << 63) + F.col("start") / STARTS, F.lit(1.0))
+    due_by = lambda rows: F.floor(rows * F.col("fraction") + start)
+    planned = (
+        classes.withColumn("end", F.sum("rows").over(Window.partitionBy("key").orderBy("class")))
+        .join(targets.select(source_key(F.col("source")).alias("key"), fraction), "key")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(STARTS - 1))))
+        .withColumn("due", due_by(F.col("end")) - due_by(F.col("end") - F.col("rows")))
+        .withColumn("more", F.col("words") * (F.col("due") / F.col("rows") - F.col("fraction")))
+    )
+    misses = planned.groupBy("key", "start").agg(F.abs(F.sum("more")).alias("miss"))
+    best = misses.groupBy("key").agg(F.min(F.struct("miss", "start")).alias("best")).select("key", "best.start")
+    before = Window.partitionBy("key", "class").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    last = (
+        slices.drop("words")
+        .withColumn("before", F.coalesce(F.sum("rows").over(before), F.lit(0)))
+        .join(planned.join(best, ["key", "start"]).select("key", "class", "due"), ["key", "class"])
+        .where((F.col("due") > F.col("before")) & (F.col("due") <= F.col("before") + F.col("rows")))
+        .select("key", "class", "slice", (F.col("due") - F.col("before")).alias("nth"))
+    )
+    in_slice = Window.partitionBy("key", "class", "slice").orderBy("draw")
+    return (
+        sizes.join(stage_table(last, "last-slices"), ["key", "class", "slice"])
+        .withColumn("rank", F.row_number().over(in_slice))
+        .where(F.col("rank") == F.col("nth"))
+        .select("key", "class", F.col("draw").alias("limit"))
+    )
+
+
 def plan_copies(
     docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: float = 3, seed: int = 17
 ) -> DataFrame:
@@ -74,23 +138,26 @@ def plan_copies(
 
     NULL sources form one source. Documents without words take no part in
     the balance but follow their source's rate. A NULL id draws from the text
-    instead; repeated ids share their draw. An empty table stays empty.
-    Existing columns with the added names are replaced.
+    instead; repeated ids of one size share their draw. An empty table stays
+    empty. Existing columns with the added names are replaced.
     """
-    docs = docs.drop("size", "source_size", "target", "copies")
-    sized = docs.withColumn("size", count_words(F.col("text")))
-    # Stored first, so its size is known when Spark chooses how to join it.
-    targets = stage_table(source_targets(sized.select("source", "size"), weights, max_repeats), "source-targets")
-    targets = targets.withColumnRenamed("source", "_source")
-    draw = F.shiftrightunsigned(
-        F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id"), F.xxhash64("text"))), 11
-    ) / float(1 << 53)
-    whole = F.floor("rate")
-    copies = (whole + F.when(draw < F.col("rate") - whole, 1).otherwise(0)).cast("int")
+    added = ["size", "source_size", "target", "copies"]
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added])
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id"), F.xxhash64("text"))), 1)
+    sized = (
+        docs.select(row.alias("doc"), "source", source_key(F.col("source")).alias("key"), count_words(F.col("text")).alias("size"), draw.alias("draw"))
+        .withColumn("class", size_class(F.col("size")))
+    )
+    sizes = stage_table(sized.drop("doc"), "document-sizes")
+    # Stored first, so their sizes are known when Spark chooses how to join them.
+    targets = stage_table(source_targets(sizes, weights, max_repeats), "source-targets")
+    limits = stage_table(draw_limits(sizes.drop("source"), targets, seed), "draw-limits")
+    once_more = F.coalesce(F.col("draw") <= F.col("limit"), F.lit(False)).cast("int")
     return (
-        sized.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("copies", copies)
-        .drop("_source", "rate")
+        sized.drop("source")
+        .join(targets.withColumn("key", source_key(F.col("source"))).drop("source"), "key")
+        .join(limits, ["key", "class"], "left")
+        .select("doc.*", "size", "source_size", "target", (F.floor("rate").cast("int") + once_more).alias("copies"))
     )
 
 

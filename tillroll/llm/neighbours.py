@@ -108,7 +108,7 @@ def scan(queries: np.ndarray, candidates: np.ndarray, keep: int) -> list[np.ndar
     return found
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: float = 0.7) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: float = 0.9) -> DataFrame:
     """The ``k`` nearest vectors of each query, by inner product.
 
     Both tables have ``vec_id`` and ``vector``; a query is no neighbour of

@@ -176,3 +176,53 @@ def test_fingerprints_estimate_and_merge(spark, random_words):
     assert (rows[1].near_edited, rows[1].near_next, rows[2].near_edited, rows[2].near_next) == (1.0, 0.0, 1.0, 0.0)
     parts = spark.createDataFrame([(1, [1, 5]), (1, [2, 5]), (2, [])], "k int, sketch array<bigint>")
     assert {r.k: r.sketch for r in fingerprints.merge_sketches(parts, "k", "sketch", 2).collect()} == {1: [1, 2], 2: []}
+
+
+def test_one_more_shard_moves_few_rows(spark):
+    rows = spark.range(20_000)
+    old, new = ({r.id: r.shard for r in sharding.assign_shards(rows, "id", n).collect()} for n in (8, 9))
+    assert sum(old[i] != new[i] for i in old) < 0.2 * len(old)
+    assert sorted(Counter(new.values()).values()) == [2222] * 7 + [2223] * 2
+
+
+def test_every_source_ends_near_its_target(spark, random_words):
+    rng = np.random.default_rng(7)
+    lengths = {"a": rng.integers(1, 60, 400), "b": (rng.pareto(1.2, 150) * 10 + 1).clip(max=900).astype(int), None: np.full(500, 20)}
+    texts = [(source, "w " * n) for source, sizes in lengths.items() for n in sizes]
+    table = spark.createDataFrame([(i, t, "en", s, 0) for i, (s, t) in enumerate(texts)], SCHEMA).withColumn("rate", F.lit("old"))
+    planned = mixing.plan_copies(table).toPandas()
+    again = mixing.plan_copies(table.repartition(7)).toPandas()
+    assert planned.set_index("doc_id").copies.sort_index().equals(again.set_index("doc_id").copies.sort_index())
+    assert set(planned["rate"]) == {"old"} and (planned["copies"] <= 3).all()
+    for _, own in planned.groupby("source", dropna=False):
+        assert abs((own["size"] * own["copies"]).sum() - own["target"].iloc[0]) <= own["size"].max()
+    assert mixing.plan_copies(table.limit(0)).count() == 0
+
+
+def test_filtering_by_grade_splits_each_text_once(spark):
+    table = docs(spark, ["some text"])
+    graded = quality.grade_documents(table, quality.train(table, spark.createDataFrame([], "doc_id bigint, quality int, toxic int")))
+    plan = graded.filter(quality.is_clean(F.col("clean_probability")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(") == 1
+
+
+def test_nearest_of_many_dimensions_finds_nearly_all(spark):
+    x = np.random.default_rng(4).normal(size=(3000, 96))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    vectors = neighbours.usable_vectors(table)
+    found = neighbours.nearest(vectors, vectors.filter("vec_id < 40"), k=10).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        score = x @ x[query]
+        score[query] = -np.inf
+        hits += len(set(own.vec_id) & set(np.argsort(-score)[:10].tolist()))
+        assert own.score.tolist() == pytest.approx(score[own.vec_id].tolist())
+    assert hits >= 0.9 * 400
+
+
+def test_scan_gives_up_far_candidates_early_and_keeps_near_ones():
+    rng = np.random.default_rng(1)
+    query, far = rng.normal(size=(1, 128)), rng.normal(size=(2000, 128))
+    near = query + 0.1 * rng.normal(size=(15, 128))
+    left = neighbours.scan(query, np.concatenate([far, near]), 15)[0]
+    assert set(range(2000, 2015)) <= set(left.tolist()) and len(left) < 100

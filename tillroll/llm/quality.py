@@ -157,6 +157,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel) -> DataFrame:
         return pd.DataFrame({"expected_grade": above.sum(axis=1), "clean_probability": above[:, -1]})
 
     columns = [c for c in docs.columns if c not in ("expected_grade", "clean_probability")]
+    # A filter on the grade would otherwise be worked out from the text on its own, many times over.
+    grade = grade.asNondeterministic()
     graded = add_features(docs.select(*columns).drop("features")).withColumn("_grade", grade("features"))
     return graded.select(*[c for c in columns if c != "features"], "_grade.*")
 

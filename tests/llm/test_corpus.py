@@ -87,6 +87,27 @@ def test_documents_that_share_a_long_passage_are_no_copies(spark, random_words):
     assert near_duplicates.find_classes(docs(spark, texts)).count() == 0
 
 
+def test_pairs_among_many_texts_of_one_template_are_found(spark, random_words):
+    # Likeness 0.84 within a pair and 0.70 to the 2,000 others.
+    template, texts = random_words(370), []
+    for _ in range(1000):
+        shared = random_words(40)
+        texts += [f"{template} {shared} {random_words(38)}" for _ in range(2)]
+    ids = np.random.default_rng(1).permutation(len(texts)).tolist()
+    table = spark.createDataFrame(list(zip(ids, texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.find_classes(table).collect()}
+    lost = [(a, b) for a, b in zip(ids[::2], ids[1::2]) if a not in found]
+    # Signatures miss a pair now and then; with bands dealt in one way only it would be about nine.
+    assert len(lost) <= 2
+    assert all(found[a] == found[b] == min(a, b) for a, b in zip(ids[::2], ids[1::2]) if (a, b) not in lost)
+
+
+def test_bands_of_different_ways_share_at_most_one_coordinate():
+    bands = [set(b) for b in near_duplicates.band_coordinates().tolist()]
+    assert {len(b) for b in bands} == {near_duplicates.BAND_ROWS}
+    assert max(len(a & b) for i, a in enumerate(bands) for b in bands[:i]) == 1
+
+
 def test_signature_estimates_likeness():
     rng = np.random.default_rng(8)
     a = rng.integers(-2**62, 2**62, 600)

@@ -2,6 +2,8 @@
 
 Commands:
   prepare   build the sales fact and prepared promotions (Parquet)
+  ingest    the same from raw files: headered CSV and baskets as JSON lines
+  refresh   merge new and corrected baskets and bring daily sales up to date
   reports   prepare, then run and store every report
   stream    process newly arrived baskets into the fact (resumable)
   validate  write clean and quarantined baskets (status=clean | status=quarantine)
@@ -18,15 +20,15 @@ import argparse
 import os
 import sys
 
-from tillroll.plans import customers, ingest, promotions, quality, reports, suite
+from tillroll.plans import customers, daily, forecasts, ingest, prices, promotions, quality, raw_files, reports, suite
 from tillroll.session import LARGE_INPUT_SETTINGS, build_session
 from tillroll.streaming import sales_stream
 
 # Streaming sources are building blocks, not jobs with a printable result.
-_NOT_JOBS = {"sales_line_stream"}
+_NOT_JOBS = {"arriving_baskets", "sales_line_stream"}
 
 JOBS = {}
-for _module in (customers, ingest, promotions, quality, reports, suite, sales_stream):
+for _module in (customers, daily, forecasts, ingest, prices, promotions, quality, reports, suite, sales_stream):
     for _name in dir(_module):
         _fn = getattr(_module, _name)
         code = getattr(_fn, "__code__", None)
@@ -37,8 +39,8 @@ for _module in (customers, ingest, promotions, quality, reports, suite, sales_st
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__.splitlines()[0])
-    parser.add_argument("command", choices=["prepare", "reports", "stream", "validate", "show"])
-    parser.add_argument("data", help="folder holding baskets/customers/products/shops/promotions .parquet")
+    parser.add_argument("command", choices=["prepare", "ingest", "refresh", "reports", "stream", "validate", "show"])
+    parser.add_argument("data", help="folder holding baskets/customers/products/shops/promotions .parquet (ingest: .jsonl and .csv)")
     parser.add_argument("job", nargs="?", help="job name for 'show'")
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--master", default=os.environ.get("SPARK_MASTER"))
@@ -52,6 +54,10 @@ def main(argv: list[str] | None = None) -> int:
         fact = ingest.prepare_sales(spark, args.data, out and os.path.join(out, "sales_fact"))
         ingest.store_promotions(spark, args.data, out and os.path.join(out, "promotions"))
         print(f"sales lines: {fact.count()}")
+    elif args.command == "ingest":
+        print(f"sales lines: {raw_files.ingest_raw_files(spark, args.data, out).count()}")
+    elif args.command == "refresh":
+        print(f"daily totals: {daily.refresh_daily_sales(spark, args.data, out).count()}")
     elif args.command == "reports":
         suite.retail_report_suite(spark, args.data, out).show(100, truncate=False)
     elif args.command == "stream":

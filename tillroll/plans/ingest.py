@@ -30,7 +30,6 @@ from tillroll.sources import (
     read_jsonl,
     read_parquet,
     read_table,
-    stage_table,
     write_csv,
     write_jsonl,
     write_parquet,
@@ -159,12 +158,14 @@ def quarantine_bad_baskets(spark: SparkSession, base_dir: str, out_dir: str | No
     (transaction_id, received_at, reasons, n_entries).
     """
     t = load_tables(spark, base_dir)
-    checked = stage_table(quality.basket_problems(t.baskets, t.customers, t.products, t.shops), "checked-baskets")
+    checked = quality.basket_problems(t.baskets, t.customers, t.products, t.shops)
     out = out_dir or default_output(spark, "baskets_checked", base_dir)
-    clean, bad = F.size("reasons") == 0, F.size("reasons") > 0
-    write_parquet(checked.where(clean).select(*schemas.BASKETS.fieldNames()), os.path.join(out, "clean"))
-    write_parquet(checked.where(bad), os.path.join(out, "quarantine"))
+    write_parquet(checked.where(F.size("reasons") > 0), os.path.join(out, "quarantine"))
     stored = spark.read.schema(checked.schema).parquet(os.path.join(out, "quarantine"))
+    # Rows that share both keys are copies, so the few bad keys tell the clean rows.
+    bad = stored.select(F.col("transaction_id").alias("_id"), F.col("received_at").alias("_at")).distinct()
+    is_bad = F.col("transaction_id").eqNullSafe(F.col("_id")) & F.col("received_at").eqNullSafe(F.col("_at"))
+    write_parquet(t.baskets.join(bad, is_bad, "left_anti"), os.path.join(out, "clean"))
     return stored.select("transaction_id", "received_at", "reasons", "n_entries")
 
 

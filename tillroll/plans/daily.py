@@ -20,7 +20,8 @@ from tillroll import schemas
 from tillroll.functions import money_sum, parse_sale_time
 from tillroll.operators import quality
 from tillroll.operators.enrich import sales_lines
-from tillroll.plans.common import sales_lines_sql
+from tillroll.operators.monthly import monthly_sales
+from tillroll.plans.common import MONEY_SUM_SQL, sales_lines_sql
 from tillroll.plans.ingest import default_output, path_exists, replace_partition
 from tillroll.sources import load_tables, stage_table
 
@@ -43,6 +44,23 @@ SELECT CAST(date AS DATE) AS sale_date, shop_id, category,
 FROM ({UPSERT_SALES_FACT_SQL}) GROUP BY ALL
 """
 
+MONTHLY_SALES_REPORT_SQL = f"""
+WITH dated AS (
+  SELECT f.*, s.location, CAST(date_trunc('month', date) AS DATE) AS month
+  FROM ({UPSERT_SALES_FACT_SQL}) f LEFT JOIN shops s ON f.shop_id = s.shop_id WHERE date IS NOT NULL),
+grouped AS (
+  SELECT month, GROUPING(location, shop_id, category) AS g, location, shop_id, category,
+         COUNT(DISTINCT transaction_id) AS basket_count, COALESCE({MONEY_SUM_SQL}, 0) AS net_sales
+  FROM dated
+  GROUP BY GROUPING SETS ((month), (month, location), (month, location, shop_id), (month, location, shop_id, category)))
+SELECT n.month, CASE n.g WHEN 7 THEN 'total' WHEN 3 THEN 'location' WHEN 1 THEN 'shop' ELSE 'category' END AS level,
+       n.location, n.shop_id, n.category, n.basket_count, n.net_sales, b.net_sales AS year_before,
+       (n.net_sales - b.net_sales) / NULLIF(b.net_sales, 0) AS change
+FROM grouped n LEFT JOIN grouped b
+  ON b.month = n.month - INTERVAL 12 MONTH AND b.g = n.g AND b.location IS NOT DISTINCT FROM n.location
+ AND b.shop_id IS NOT DISTINCT FROM n.shop_id AND b.category IS NOT DISTINCT FROM n.category
+"""
+
 DAY = "sale_day"
 _DAY_FIELD = T.StructField(DAY, T.DateType())
 _LOG = T.StructType([*schemas.BASKETS.fields, T.StructField("moved_away", T.BooleanType()), _DAY_FIELD])
@@ -213,3 +231,12 @@ def refresh_daily_sales(spark: SparkSession, base_dir: str, out_dir: str | None
     out = out_dir or default_output(spark, "merged_sales", base_dir)
     upsert_sales_fact(spark, base_dir, out)
     return refresh_summary(spark, out)
+
+
+def monthly_sales_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly net sales by location, shop and category, with subtotals and last year's.
+
+    Reads the stored fact, after merging new and corrected baskets into it.
+    """
+    out = out_dir or default_output(spark, "merged_sales", base_dir)
+    return monthly_sales(upsert_sales_fact(spark, base_dir, out), load_tables(spark, base_dir).shops)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import quality
+from tillroll.operators.feeds import daily_feeds
 from tillroll.sources import load_tables, read_table
 
 DUPLICATE_DIMENSION_KEYS_SQL = """
@@ -22,6 +23,20 @@ SELECT 'shops', shop_id, COUNT(*), COUNT(DISTINCT (shop_id, location, name))
 FROM shops GROUP BY shop_id HAVING COUNT(*) >= 2
 """
 
+CHECK_DAILY_TILL_FEEDS_SQL = r"""
+WITH dated AS (
+  SELECT shop_id, CAST(try_strptime(date, '%Y-%m-%d %H:%M:%S') AS DATE) AS sale_date FROM baskets
+  WHERE regexp_full_match(date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')),
+days AS (SELECT DISTINCT sale_date FROM dated WHERE sale_date IS NOT NULL),
+counts AS (
+  SELECT s.shop_id, d.sale_date, COUNT(b.shop_id) AS baskets
+  FROM shops s CROSS JOIN days d LEFT JOIN dated b ON b.shop_id = s.shop_id AND b.sale_date = d.sale_date GROUP BY ALL),
+compared AS (
+  SELECT *, CASE WHEN COUNT(*) OVER earlier = 8 THEN list_sort(LIST(baskets) OVER earlier)[4] END AS usual FROM counts
+  WINDOW earlier AS (PARTITION BY shop_id, dayofweek(sale_date) ORDER BY sale_date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
+SELECT shop_id, sale_date, baskets, usual, baskets / NULLIF(usual, 0) AS ratio FROM compared
+"""
+
 ORPHAN_SALES_LINES_SQL = """
 WITH lines AS (
   SELECT transaction_id, shop_id, purchaser_id, entry[1] AS product_id
@@ -76,3 +91,9 @@ def orphan_sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cart lines whose customer, product or shop is missing, per unknown id."""
     t = load_tables(spark, base_dir)
     return quality.orphan_lines(t.baskets, t.customers, t.products, t.shops)
+
+
+def check_daily_till_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Baskets received per shop and day against what is usual, to notice lost or doubled files."""
+    t = load_tables(spark, base_dir)
+    return daily_feeds(t.baskets, t.shops)

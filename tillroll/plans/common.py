@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import schemas
 from tillroll.operators.enrich import sales_lines
-from tillroll.sources import load_tables
+from tillroll.sources import load_tables, path_exists, read_parquet, read_table
 
 # The sales-line fact over the raw tables, as a SQL common table expression
 # (DuckDB dialect): one row per cart entry, strict time and price parsing,
@@ -46,7 +49,22 @@ MONEY_SUM_SQL = "CAST(SUM(CAST(price_paid AS DECIMAL(18,2))) AS DOUBLE)"
 WEEK_START_SQL = "time_bucket(INTERVAL 7 DAY, date, TIMESTAMP '1970-01-01')"
 
 
+def is_prepared(spark: SparkSession, base_dir: str) -> bool:
+    """Whether ``base_dir`` holds a stored fact and no raw baskets, which would be newer."""
+    raw, fact = (os.path.join(base_dir, name) for name in ("baskets.parquet", "sales_fact"))
+    return not path_exists(spark, raw) and path_exists(spark, fact)
+
+
+def load_promotions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The promotions below ``base_dir``, raw or as prepared beside the stored fact."""
+    if is_prepared(spark, base_dir):
+        return read_parquet(spark, os.path.join(base_dir, "promotions"), schemas.PROMOTIONS)
+    return read_table(spark, base_dir, "promotions")
+
+
 def load_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The sales-line fact computed from the raw tables below ``base_dir``."""
+    """The sales-line fact below ``base_dir``: stored, or computed from the raw tables."""
+    if is_prepared(spark, base_dir):
+        return read_parquet(spark, os.path.join(base_dir, "sales_fact"), schemas.SALES)
     t = load_tables(spark, base_dir)
     return sales_lines(t.baskets, t.customers, t.products, t.shops)

@@ -22,10 +22,11 @@ from tillroll.operators import quality
 from tillroll.operators.cart import explode_cart as explode_cart_rows
 from tillroll.operators.cart import nest_lines
 from tillroll.operators.enrich import sales_lines
-from tillroll.plans.common import SALES_LINES_SQL, load_sales
+from tillroll.plans.common import SALES_LINES_SQL
 from tillroll.session import work_path
 from tillroll.sources import (
     load_tables,
+    path_exists,
     read_csv,
     read_jsonl,
     read_parquet,
@@ -60,7 +61,8 @@ def prepare_sales(spark: SparkSession, base_dir: str, out_dir: str | None = None
     entries become NULLs; the job never fails on them.
     """
     out = out_dir or default_output(spark, "sales_fact", base_dir)
-    write_parquet(load_sales(spark, base_dir), out)
+    t = load_tables(spark, base_dir)
+    write_parquet(sales_lines(t.baskets, t.customers, t.products, t.shops), out)
     return read_parquet(spark, out, schemas.SALES)
 
 
@@ -183,14 +185,6 @@ def replace_partition(df: DataFrame, root: str, column: str, value) -> None:
     write_parquet(df, os.path.join(root, f"{column}={value}"))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 # --- loads by arrival window ------------------------------------------------------
 
 APPEND_SALES_BY_ARRIVAL_SQL = PREPARE_SALES_SQL

@@ -14,7 +14,7 @@ from tillroll.operators import quantiles, ranking, velocity
 from tillroll.operators.cart import explode_cart
 from tillroll.operators.enrich import enrich_lines, unnamed_lines
 from tillroll.plans import reports
-from tillroll.plans.common import MONEY_SUM_SQL, SALES_LINES_SQL, load_sales
+from tillroll.plans.common import MONEY_SUM_SQL, SALES_LINES_SQL, is_prepared, load_promotions, load_sales
 from tillroll.plans.ingest import EXPLODE_CART_SQL
 from tillroll.sources import load_tables, read_table, stage_table
 
@@ -34,8 +34,7 @@ FLAG_PROMOTED_SALES_SQL = f"WITH {FLAGGED_SQL} SELECT * FROM flagged"
 
 def flagged_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales lines with ``is_promo``; a line repeats once per matching promotion."""
-    t = load_tables(spark, base_dir)
-    return P.flag_promotions(load_sales(spark, base_dir), t.promotions)
+    return P.flag_promotions(load_sales(spark, base_dir), load_promotions(spark, base_dir))
 
 
 def flag_promoted_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,12 +127,12 @@ def shop_lift(sales: DataFrame, promotions: DataFrame) -> DataFrame:
 
 def product_promotion_lift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change in each product's sales per active selling time under promotion."""
-    return product_lift(load_sales(spark, base_dir), read_table(spark, base_dir, "promotions"))
+    return product_lift(load_sales(spark, base_dir), load_promotions(spark, base_dir))
 
 
 def shop_promotion_lift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change in each shop's sales per active selling time on promoted lines."""
-    return shop_lift(load_sales(spark, base_dir), read_table(spark, base_dir, "promotions"))
+    return shop_lift(load_sales(spark, base_dir), load_promotions(spark, base_dir))
 
 
 def _highest(lift: DataFrame, keys: list[str]) -> DataFrame:
@@ -157,6 +156,8 @@ def product_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     Lines are added up by product id before they meet ``products``. An id
     listed k times under a name counts its sales k times, as in the fact.
     """
+    if is_prepared(spark, base_dir):
+        return P.sales_summary(load_sales(spark, base_dir), load_promotions(spark, base_dir), reports.PRODUCT_KEYS)
     t = load_tables(spark, base_dir)
     by_id = P.sales_summary(unnamed_lines(t.baskets, t.customers, t.shops), t.promotions, ["product_id"])
     sums = ["reg_sales", "promo_sales", "week_sales"]
@@ -170,7 +171,7 @@ def product_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shop_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales in and out of promotions, and by week, of each shop."""
-    return P.sales_summary(load_sales(spark, base_dir), read_table(spark, base_dir, "promotions"), reports.SHOP_KEYS)
+    return P.sales_summary(load_sales(spark, base_dir), load_promotions(spark, base_dir), reports.SHOP_KEYS)
 
 
 def classed_lifts(summary: DataFrame, keys: list[str]) -> DataFrame:

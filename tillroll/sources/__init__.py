@@ -3,6 +3,7 @@
 from tillroll.sources.tables import (
     RawTables,
     load_tables,
+    path_exists,
     read_csv,
     read_jsonl,
     read_parquet,
@@ -13,6 +14,7 @@ from tillroll.sources.sinks import stage_table, write_csv, write_jsonl, write_pa
 __all__ = [
     "RawTables",
     "load_tables",
+    "path_exists",
     "read_csv",
     "read_jsonl",
     "read_parquet",

@@ -102,6 +102,30 @@ def test_pairs_among_many_texts_of_one_template_are_found(spark, random_words):
     assert all(found[a] == found[b] == min(a, b) for a, b in zip(ids[::2], ids[1::2]) if (a, b) not in lost)
 
 
+def test_alike_texts_are_linked_though_the_first_of_their_bucket_is_like_neither(spark, random_words):
+    text, other = random_words(300), random_words(300)
+    table = docs(spark, [random_words(300), text, f"{text} tail", other, other, random_words(300)])
+    # Made-up signatures, all equal, so that all texts share every bucket.
+    signatures = near_duplicates.add_signatures(table).withColumn("signature", F.array_repeat(F.lit(7), near_duplicates.COORDINATES))
+    classes = near_duplicates.connect(near_duplicates.find_links(signatures, table)).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {1: 1, 2: 1, 3: 3, 4: 3}
+
+
+def test_all_pairs_of_a_group_are_compared_by_their_likeness():
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**31, 200, dtype=np.int32)
+    texts = [np.concatenate([base[: rng.integers(150, 201)], base[: rng.integers(0, 9)]]) for _ in range(30)] + [base[:0], base[:0]]
+    pairs = [(i, j) for i in range(32) for j in range(i) if near_duplicates.likeness(texts[i], texts[j]) >= near_duplicates.MIN_LIKENESS]
+    classes = list(range(32))
+    for i, j in pairs * 32:
+        classes[i] = classes[j] = min(classes[i], classes[j])
+    found = list(range(32))
+    links = near_duplicates._link_group(np.arange(32), texts)
+    for i, j in links * 32:
+        found[i] = found[j] = min(found[i], found[j])
+    assert found == classes and set(links) <= {p for i, j in pairs for p in ((i, j), (j, i))}
+
+
 def test_bands_of_different_ways_share_at_most_one_coordinate():
     bands = [set(b) for b in near_duplicates.band_coordinates().tolist()]
     assert {len(b) for b in bands} == {near_duplicates.BAND_ROWS}

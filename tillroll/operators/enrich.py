@@ -29,6 +29,17 @@ def qualify_name(dim: DataFrame, id_col: str, key_alias: str, name_alias: str, *
     )
 
 
+def repeated_ids(dim: DataFrame, id_col: str) -> DataFrame:
+    """The ids listed more than once, as often as listed, without attributes.
+
+    For reports that read no attribute of ``dim``: joined in its place, these few
+    rows multiply the lines just as ``dim`` does.
+    """
+    listed = dim.groupBy(id_col).agg(F.count("*").cast("int").alias("_n")).where(F.col("_n") > 1)
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema if f.name != id_col]
+    return listed.select(id_col, F.explode(F.sequence(F.lit(1), "_n")).alias("_copy")).select(id_col, *others)
+
+
 def enrich_headers(headers: DataFrame, customers: DataFrame, shops: DataFrame) -> DataFrame:
     """Attach shop and customer names to basket headers by left joins."""
     shop_dim = qualify_name(shops, "shop_id", "_shop_key", "shop_name")

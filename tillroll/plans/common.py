@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.operators.enrich import sales_lines
-from tillroll.sources import load_tables, path_exists, read_parquet, read_table
+from tillroll.operators.enrich import repeated_ids, sales_lines
+from tillroll.sources import load_tables, path_exists, read_parquet, read_table, stage_table
 
 # The sales-line fact over the raw tables, as a SQL common table expression
 # (DuckDB dialect): one row per cart entry, strict time and price parsing,
@@ -62,9 +62,23 @@ def load_promotions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "promotions")
 
 
-def load_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The sales-line fact below ``base_dir``: stored, or computed from the raw tables."""
+def multipliers(dim: DataFrame) -> DataFrame:
+    """What a report that reads no attribute of ``dim`` joins instead of it.
+
+    Stored, so that Spark knows how small it is and need not shuffle the sales.
+    """
+    return stage_table(repeated_ids(dim, dim.columns[0]), "repeated-ids")
+
+
+def load_sales(spark: SparkSession, base_dir: str, customer_names: bool = True, product_names: bool = True) -> DataFrame:
+    """The sales-line fact below ``base_dir``: stored, or computed from the raw tables.
+
+    Reports that read no customer names, or no product names and categories,
+    say so: they are then left NULL, and the lines aren't shuffled for them.
+    """
     if is_prepared(spark, base_dir):
         return read_parquet(spark, os.path.join(base_dir, "sales_fact"), schemas.SALES)
     t = load_tables(spark, base_dir)
-    return sales_lines(t.baskets, t.customers, t.products, t.shops)
+    customers = t.customers if customer_names else multipliers(t.customers)
+    products = t.products if product_names else multipliers(t.products)
+    return sales_lines(t.baskets, customers, products, t.shops)

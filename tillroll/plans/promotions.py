@@ -14,7 +14,7 @@ from tillroll.operators import quantiles, ranking, velocity
 from tillroll.operators.cart import explode_cart
 from tillroll.operators.enrich import enrich_lines, unnamed_lines
 from tillroll.plans import reports
-from tillroll.plans.common import MONEY_SUM_SQL, SALES_LINES_SQL, is_prepared, load_promotions, load_sales
+from tillroll.plans.common import MONEY_SUM_SQL, SALES_LINES_SQL, is_prepared, load_promotions, load_sales, multipliers
 from tillroll.plans.ingest import EXPLODE_CART_SQL
 from tillroll.sources import load_tables, read_table, stage_table
 
@@ -159,7 +159,7 @@ def product_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     if is_prepared(spark, base_dir):
         return P.sales_summary(load_sales(spark, base_dir), load_promotions(spark, base_dir), reports.PRODUCT_KEYS)
     t = load_tables(spark, base_dir)
-    by_id = P.sales_summary(unnamed_lines(t.baskets, t.customers, t.shops), t.promotions, ["product_id"])
+    by_id = P.sales_summary(unnamed_lines(t.baskets, multipliers(t.customers), t.shops), t.promotions, ["product_id"])
     sums = ["reg_sales", "promo_sales", "week_sales"]
     same = [c for c in by_id.columns if c not in ("product_id", *sums)]
     return (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import money_sum
 from tillroll.operators import quantiles, ranking, reports, velocity, weekly
 from tillroll.operators.enrich import enrich_lines, unnamed_lines
-from tillroll.plans.common import MONEY_SUM_SQL, SALES_LINES_SQL, WEEK_START_SQL, is_prepared, load_sales
+from tillroll.plans.common import MONEY_SUM_SQL, SALES_LINES_SQL, WEEK_START_SQL, is_prepared, load_sales, multipliers
 from tillroll.sources import load_tables, read_table
 from tillroll.sources.sinks import stage_table
 
@@ -133,7 +133,7 @@ def weekly_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     if is_prepared(spark, base_dir):
         return weekly.weekly_totals(load_sales(spark, base_dir), PRODUCT_KEYS)
     t = load_tables(spark, base_dir)
-    return weekly_named_products(unnamed_lines(t.baskets, t.customers, t.shops), t.products)
+    return weekly_named_products(unnamed_lines(t.baskets, multipliers(t.customers), t.shops), t.products)
 
 
 def weekly_shop_sales(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def many_customers(spark, tables, scratch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-@pytest.mark.parametrize("report", [reports.weekly_product_sales])
+@pytest.mark.parametrize("report", [reports.weekly_product_sales, reports.weekly_shop_sales])
 def test_sales_are_not_shuffled_for_unread_names(spark, many_customers, report):
     result = report(spark, many_customers)
     assert "hashpartitioning(purchaser_id" not in result._jdf.queryExecution().executedPlan().toString()

@@ -30,7 +30,7 @@ SALES_ROW_COUNT_SQL = f"WITH {SALES_LINES_SQL} SELECT COUNT(*) AS row_count FROM
 
 def sales_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of sales lines, counting every repeat and dimension fan-out."""
-    return reports.row_count(load_sales(spark, base_dir))
+    return reports.row_count(load_sales(spark, base_dir, customer_names=False, product_names=False))
 
 
 # --- weekly series -----------------------------------------------------------
@@ -52,7 +52,7 @@ def weekly_spend(sales: DataFrame) -> DataFrame:
 
 def weekly_customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net spend of each customer name in each sale week."""
-    return weekly_spend(load_sales(spark, base_dir))
+    return weekly_spend(load_sales(spark, base_dir, product_names=False))
 
 
 TOP_FIVE_CUSTOMERS_SQL = f"""
@@ -72,7 +72,7 @@ LIMIT 5
 
 def top_five_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five named customers with the highest total spend over all weeks."""
-    return ranking.top_customers(weekly_spend(load_sales(spark, base_dir)), 5)
+    return ranking.top_customers(weekly_spend(load_sales(spark, base_dir, product_names=False)), 5)
 
 
 TOP_CUSTOMER_TREND_SQL = f"""
@@ -99,7 +99,7 @@ def top_customer_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     The weekly series is read twice (to rank customers and to keep their
     rows), so it is staged once in the shared folder.
     """
-    spend = stage_table(weekly_spend(load_sales(spark, base_dir)), "weekly_spend")
+    spend = stage_table(weekly_spend(load_sales(spark, base_dir, product_names=False)), "weekly_spend")
     top = ranking.top_customers(spend, 5)
     return ranking.keep_members(spend, top, "customer_name")
 
@@ -138,7 +138,7 @@ def weekly_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekly_shop_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net sales of each shop in each sale week."""
-    return weekly.weekly_totals(load_sales(spark, base_dir), SHOP_KEYS)
+    return weekly.weekly_totals(load_sales(spark, base_dir, customer_names=False, product_names=False), SHOP_KEYS)
 
 
 # --- average weekly sales and velocity classes --------------------------------
@@ -229,7 +229,7 @@ def avg_weekly_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def avg_weekly_shop_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average weekly net sales of each shop over the weeks it sold."""
-    return shop_averages(load_sales(spark, base_dir))
+    return shop_averages(load_sales(spark, base_dir, customer_names=False, product_names=False))
 
 
 def product_velocity_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -357,12 +357,12 @@ FROM sales_lines GROUP BY day_of_week
 
 def category_return_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of sales lines that are returns, per product category."""
-    return reports.category_return_rate(load_sales(spark, base_dir))
+    return reports.category_return_rate(load_sales(spark, base_dir, customer_names=False))
 
 
 def customer_frequency_monetary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visit frequency (distinct baskets) and net spend per customer name."""
-    return reports.customer_frequency_monetary(load_sales(spark, base_dir))
+    return reports.customer_frequency_monetary(load_sales(spark, base_dir, product_names=False))
 
 
 def highest_spending_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -374,17 +374,17 @@ def highest_spending_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shop_category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net sales per shop name and product category."""
-    return reports.shop_category_sales(load_sales(spark, base_dir))
+    return reports.shop_category_sales(load_sales(spark, base_dir, customer_names=False))
 
 
 def top_category_per_shop(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each shop name's best-selling category by net sales."""
-    return reports.top_category_per_shop(load_sales(spark, base_dir))
+    return reports.top_category_per_shop(load_sales(spark, base_dir, customer_names=False))
 
 
 def weekday_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales lines per day of the week, to find the busiest trading day."""
-    return reports.weekday_volume(load_sales(spark, base_dir))
+    return reports.weekday_volume(load_sales(spark, base_dir, customer_names=False, product_names=False))
 
 
 BASKET_SIZE_MIX_SQL = r"""

@@ -111,6 +111,14 @@ def test_alike_texts_are_linked_though_the_first_of_their_bucket_is_like_neither
     assert {r.doc_id: r.class_id for r in classes} == {1: 1, 2: 1, 3: 3, 4: 3}
 
 
+def test_a_text_with_many_partners_keeps_one_link(spark):
+    links = [(text, partner) for text in range(20, 120) for partner in range(10)] + [(201, 200)]
+    thin = near_duplicates.thin_links(spark.createDataFrame(links, "a bigint, b bigint"))
+    assert thin.count() == 100 + 9 + 1
+    classes = {r.doc_id: r.class_id for r in near_duplicates.connect(thin).collect()}
+    assert classes == {text: 0 for text in [*range(10), *range(20, 120)]} | {200: 200, 201: 200}
+
+
 def test_all_pairs_of_a_group_are_compared_by_their_likeness():
     rng = np.random.default_rng(5)
     base = rng.integers(0, 2**31, 200, dtype=np.int32)

@@ -315,13 +315,25 @@ def find_links(signatures: DataFrame, docs: DataFrame) -> DataFrame:
     return links if crowds.isEmpty() else links.union(link_crowds(crowds, signatures, docs))
 
 
+def thin_links(links: DataFrame) -> DataFrame:
+    """Fewer links (``a``, ``b``) that connect the same documents.
+
+    Of a document's links only that to the lowest id stays, and its other
+    partners are linked to that one. Texts that are nearly the same have few
+    partners between them, so a large group keeps about one link per text.
+    """
+    stars = links.groupBy("a").agg(F.min("b").alias("low"), F.collect_set("b").alias("near"))
+    ends = stars.select(F.explode(F.array_append("near", F.col("a"))).alias("a"), F.col("low").alias("b"))
+    return ends.filter("a != b").distinct()
+
+
 def connect(links: DataFrame) -> DataFrame:
     """The lowest id (``class_id``) that each linked ``doc_id`` is connected to.
 
     Every pass takes the lowest class among a document's neighbours and then
     that class's own, so chains shorten by half. Each is stored before the next.
     """
-    links = stage_table(links, "links")
+    links = stage_table(thin_links(links), "links")
     edges = stage_table(links.union(links.select("b", "a")).distinct(), "edges")
     classes = edges.groupBy(F.col("a").alias("doc_id")).agg(F.least("doc_id", F.min("b")).alias("class_id"))
     classes = stage_table(classes, "classes")

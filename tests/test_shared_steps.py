@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from tillroll import schemas
+from tillroll.operators.enrich import copied_to_tasks, sales_lines
 from tillroll.plans import suite
 from tillroll.sources import read_parquet, write_parquet
 
@@ -16,3 +17,17 @@ def test_reports_share_what_was_added_up_from_the_lines(spark, tables, scratch):
     for name in ("weekly_customer_spend", "top_customer_trend", "product_classes_sketch", "product_promotion_lift", "lift_by_product_class", "lift_by_shop_class"):
         assert not [f for f in reports[name].inputFiles() if "sales_fact" in f], name
     assert reports["top_customer_trend"].first().total_spend == 2.0
+
+
+def test_lines_are_not_moved_for_a_bounded_product_list(spark, tables):
+    baskets, products = tables.baskets([{}, {"cart": [["P9", "1"], [None, "2"]]}]), tables.products([("P001", "Books", "Novel", 10.0)] * 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = {}
+        for most in (2, 1):
+            lines = sales_lines(baskets, tables.customers(), copied_to_tasks(products, most), tables.shops())
+            found[most] = sorted(map(str, lines.collect()))
+            assert ("BroadcastHashJoin" in lines._jdf.queryExecution().executedPlan().toString()) == (most == 2)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found[1] == found[2] and len(found[1]) == 4

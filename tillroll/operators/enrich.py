@@ -5,10 +5,11 @@ joined before the cart is exploded: the shuffle then moves each cart once
 instead of once per line. Only the product join runs per line. All three
 are left equi-joins: unknown ids keep their lines with NULL attributes, and
 a dimension id present in k rows yields k lines (the fact reproduces what
-the dimension tables say). No join is forced to broadcast; Spark's size
-threshold and adaptive execution choose broadcast only for small measured
-sides, and skewed keys (the walk-in guest, everyday products) are split by
-adaptive skew-join handling.
+the dimension tables say). Spark's size threshold and adaptive execution
+choose broadcast only for small measured sides, and skewed keys (the walk-in
+guest, everyday products) are split by adaptive skew-join handling. Jobs that
+store the fact mark a product list of bounded length for broadcast, see
+:func:`copied_to_tasks`: moving every line would cost far more.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from tillroll.operators.cart import explode_entries, non_empty_carts, parse_headers
 from tillroll.schemas import SALES_COLUMNS
 
+#: Rows of a few short columns that every executor can hold: some 300 MB.
+MOST_COPIED_ROWS = 2_000_000
+
 
 def qualify_name(dim: DataFrame, id_col: str, key_alias: str, name_alias: str, *extra: str) -> DataFrame:
     """Project a dimension to its join key and a qualified name column."""
@@ -29,6 +33,14 @@ def qualify_name(dim: DataFrame, id_col: str, key_alias: str, name_alias: str, *
     )
 
 
+def copied_to_tasks(dim: DataFrame, most_rows: int = MOST_COPIED_ROWS) -> DataFrame:
+    """``dim``, marked for a broadcast join unless it has more than ``most_rows`` rows.
+
+    Its rows are counted at once. A longer table is joined as Spark sees fit.
+    """
+    return F.broadcast(dim) if dim.count() <= most_rows else dim
+
+
 def repeated_ids(dim: DataFrame, id_col: str) -> DataFrame:
     """The ids listed more than once, as often as listed, without attributes.
 

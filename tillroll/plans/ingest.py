@@ -21,7 +21,7 @@ from tillroll import __version__, schemas
 from tillroll.operators import quality
 from tillroll.operators.cart import explode_cart as explode_cart_rows
 from tillroll.operators.cart import nest_lines
-from tillroll.operators.enrich import sales_lines
+from tillroll.operators.enrich import copied_to_tasks, sales_lines
 from tillroll.plans.common import SALES_LINES_SQL
 from tillroll.session import work_path
 from tillroll.sources import (
@@ -62,7 +62,7 @@ def prepare_sales(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """
     out = out_dir or default_output(spark, "sales_fact", base_dir)
     t = load_tables(spark, base_dir)
-    write_parquet(sales_lines(t.baskets, t.customers, t.products, t.shops), out)
+    write_parquet(sales_lines(t.baskets, t.customers, copied_to_tasks(t.products), t.shops), out)
     return read_parquet(spark, out, schemas.SALES)
 
 

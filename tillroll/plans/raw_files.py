@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.operators.enrich import sales_lines
+from tillroll.operators.enrich import copied_to_tasks, sales_lines
 from tillroll.plans.ingest import default_output
 from tillroll.sources import RawTables, read_csv, read_jsonl, read_parquet, write_parquet
 
@@ -16,8 +16,8 @@ def load_raw_files(spark: SparkSession, raw_dir: str) -> RawTables:
     """Bind the raw files below ``raw_dir``, each a file or a folder of part files.
 
     ``customers.csv``, ``products.csv``, ``shops.csv`` and ``promotions.csv``
-    have a header line; ``baskets.jsonl`` has one basket per line. Lines that
-    are no valid JSON are left out.
+    have a header line; ``baskets.jsonl`` has one basket per line, in plain or
+    gzip-compressed files. Lines that are no valid JSON are left out.
     """
     masters = {
         name: read_csv(spark, os.path.join(raw_dir, f"{name}.csv"), schemas.RAW_SCHEMAS[name])
@@ -34,6 +34,7 @@ def ingest_raw_files(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     """
     out = out_dir or default_output(spark, "raw_files", raw_dir)
     t = load_raw_files(spark, raw_dir)
-    write_parquet(sales_lines(t.baskets, t.customers, t.products, t.shops), os.path.join(out, "sales_fact"))
+    lines = sales_lines(t.baskets, t.customers, copied_to_tasks(t.products), t.shops)
+    write_parquet(lines, os.path.join(out, "sales_fact"))
     write_parquet(t.promotions, os.path.join(out, "promotions"))
     return read_parquet(spark, os.path.join(out, "sales_fact"), schemas.SALES)

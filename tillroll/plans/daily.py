@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tillroll import schemas
 from tillroll.functions import money_sum, parse_sale_time
 from tillroll.operators import quality
-from tillroll.operators.enrich import sales_lines
+from tillroll.operators.enrich import copied_to_tasks, sales_lines
 from tillroll.operators.monthly import monthly_sales
 from tillroll.plans.common import MONEY_SUM_SQL, sales_lines_sql
 from tillroll.plans.ingest import default_output, path_exists, replace_partition
@@ -180,7 +180,7 @@ def merge_baskets(
     def lines_of(days: list) -> DataFrame:
         log = _on_days(_read(spark, os.path.join(table_dir, "baskets"), _LOG), days)
         baskets = quality.latest_versions(log, DAY).where("not moved_away")
-        return sales_lines(baskets, customers, products, shops).withColumn(DAY, F.to_date("date"))
+        return sales_lines(baskets, customers, copied_to_tasks(products), shops).withColumn(DAY, F.to_date("date"))
 
     refresh_days(table_dir, "fact", lines_of, spark)
     return stored_fact(spark, table_dir).select(*schemas.SALES_COLUMNS)

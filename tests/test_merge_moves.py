@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 
 from tests.conftest import ts
+from tillroll import schemas
+from tillroll.operators.monthly import monthly_sales
 from tillroll.plans import daily
 
 
@@ -46,3 +48,15 @@ def test_daily_summary_moves_lines_once(tables):
     summary = daily.summarize_days(lines, 1)
     assert [(r.line_count, r.basket_count, r.net_sales) for r in summary.collect()] == [(2, 1, 4.0)]
     assert _plan(summary).count("Exchange hashpartitioning") == 1
+
+
+def test_monthly_report_moves_each_line_once_for_all_levels(tables, spark, scratch):
+    line = {"transaction_id": "T1", "shop_id": "S1", "category": "Toys", "date": ts("2024-03-01 10:00:00"), "price_paid": 2.0}
+    tables.sales([line, line | {"category": "Books"}, line | {"transaction_id": None}]).write.parquet(f"{scratch}/lines")
+    report = monthly_sales(spark.read.schema(schemas.SALES).parquet(f"{scratch}/lines"), tables.shops())
+    assert {(r.level, r.category, r.basket_count, r.net_sales) for r in report.collect()} == {
+        ("total", None, 1, 6.0), ("location", None, 1, 6.0), ("shop", None, 1, 6.0), ("category", "Toys", 1, 4.0), ("category", "Books", 1, 2.0),
+    }
+    # Rows are multiplied by levels in Expand, which reads what was added up.
+    below = _plan(report).split("Expand")[-1]
+    assert "HashAggregate" in below and "transaction_id" in below.split("Exchange", 1)[1]

@@ -20,17 +20,22 @@ def monthly_sales(lines: DataFrame, shops: DataFrame) -> DataFrame:
     ``level`` tells such a row from a subtotal.
     """
     places = shops.select("shop_id", "location")
-    dated = lines.where("date is not null").join(places, "shop_id", "left")
-    grouped = (
-        dated.withColumn("month", F.trunc("date", "month"))
-        .groupingSets([["month", *GROUPS[:n]] for n in range(len(LEVELS))], "month", *GROUPS)
-        .agg(
-            F.grouping_id().alias("_rolled_up"),
-            F.count_distinct("transaction_id").alias("basket_count"),
-            F.coalesce(money_sum("price_paid"), F.lit(0.0)).alias("net_sales"),
-        )
-        # The bits of the grouping id are set for columns that are summed over: 7, 3, 1, 0.
-        .withColumn("level", F.get(F.array(*map(F.lit, LEVELS)), F.lit(3) - F.bit_count("_rolled_up")))
+    needed = [F.trunc("date", "month").alias("month"), "transaction_id", "shop_id", "category", "price_paid"]
+    dated = lines.where("date is not null").select(*needed).repartition("month", "transaction_id").join(places, "shop_id", "left")
+    # In each group a basket counts with its first line there, so counts add up like amounts.
+    basket = Window.partitionBy("month", "transaction_id").orderBy(*GROUPS)
+    marked = dated.withColumn("_before", F.lag(F.struct(*GROUPS)).over(basket))
+    same, firsts = F.col("_before").isNotNull(), []
+    for group in [None, *GROUPS]:
+        same = same if group is None else same & F.col(group).eqNullSafe(F.col(f"_before.{group}"))
+        firsts.append(F.count_if(F.col("transaction_id").isNotNull() & ~same).alias(f"_baskets_{len(firsts)}"))
+    finest = marked.groupBy("month", *GROUPS).agg(*firsts, money_sum("price_paid").alias("_sales"))
+    # The bits of the grouping id are set for columns that are summed over: 7, 3, 1, 0.
+    level = F.lit(3) - F.bit_count(F.grouping_id())
+    grouped = finest.groupingSets([["month", *GROUPS[:n]] for n in range(len(LEVELS))], "month", *GROUPS).agg(
+        F.get(F.array(*map(F.lit, LEVELS)), level).alias("level"),
+        F.get(F.array(*[F.sum(f"_baskets_{n}") for n in range(len(LEVELS))]), level).alias("basket_count"),
+        F.coalesce(money_sum("_sales"), F.lit(0.0)).alias("net_sales"),
     )
     number = 12 * F.year("month") + F.month("month")
     same_group = Window.partitionBy("level", *GROUPS).orderBy(number)
